@@ -53,4 +53,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below :func:`shared_dir` for one job run."""
-    return f"{shared_dir(spark)}/payflux/{job}-{uuid.uuid4().hex[:12]}"
+    from payflux.sources.storage import register_created
+
+    return register_created(f"{shared_dir(spark)}/payflux/{job}-{uuid.uuid4().hex[:12]}")

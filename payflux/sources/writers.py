@@ -22,7 +22,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 
     ``mode='overwrite'`` with dynamic partition overwrite (set by
     :func:`payflux.session.prepare`) replaces only the partitions present
-    in ``df``; pass ``replace_all=True`` semantics by writing to a fresh path.
+    in ``df``; :func:`replace_table` replaces the whole table.
     """
     order = [*partition_by, *sort_by]
     out = df
