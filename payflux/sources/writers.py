@@ -32,7 +32,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
         else:
             out = out.repartitionByRange(*[F.col(c) for c in order])
         out = out.sortWithinPartitions(*order)
-    writer = out.write.mode(mode).option("compression", "zstd")
+    writer = out.write.mode(mode).option("compression", "zstd") \
+        .option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -41,15 +42,44 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   sort_by: Sequence[str] = ()) -> None:
     """Replace every partition of the table at ``path`` with ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        write_partitioned(df, path, partition_by, sort_by, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    order = [*partition_by, *sort_by]
+    out = df
+    if order:
+        out = out.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
+    writer = out.write.mode("overwrite").option("compression", "zstd") \
+        .option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a written table and project it to ``columns``."""
     return spark.read.parquet(path).select(*columns)
+
+
+def rewrite_partitions(new_rows: DataFrame, table: str, column: str, touched,
+                       staging: str, sort_by: Sequence[str] = ()) -> None:
+    """Replace the ``touched`` partitions of ``table`` with ``new_rows``.
+
+    ``new_rows`` holds the complete new content of the touched partitions
+    (and nothing else). It is written to ``staging`` first, because a job
+    may not overwrite the files it is reading; the staged partitions then
+    replace the old ones through dynamic partition overwrite, and touched
+    partitions left without rows are removed. Untouched partitions keep
+    their files.
+    """
+    from payflux.sources.storage import exists, partition_path, remove_tree
+
+    spark = new_rows.sparkSession
+    write_partitioned(new_rows, staging, [column], sort_by, mode="overwrite")
+    staged = spark.read.schema(new_rows.schema).parquet(staging)
+    present = {str(r[0]) for r in staged.select(column).distinct().collect()}
+    if present:
+        write_partitioned(staged, table, [column], sort_by, mode="overwrite")
+    for value in touched:
+        if str(value) not in present:
+            path = partition_path(table, column, value)
+            if exists(spark, path):
+                remove_tree(spark, path)
+    remove_tree(spark, staging)
