@@ -224,7 +224,7 @@ def range_export_restore(spark: SparkSession, data_dir: str, lo=None, hi=None, a
     total_before, window_before = counts()
     export = f"{out}/export"
     write_partitioned(ledger.filter(window), export, ["day"], LEDGER_SORT)
-    exported = spark.read.parquet(export).count()
+    exported = read_ledger_table(spark, export).count()
     _delete_from_ledger(spark, out, F.coalesce(window, F.lit(False)))
     _, window_after_delete = counts()
     restore_from_export(spark, f"{out}/ledger", export)

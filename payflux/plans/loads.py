@@ -45,9 +45,13 @@ def store_ledger(raw: DataFrame, out: str) -> dict[str, int]:
             "quarantined": spark.read.parquet(f"{out}/ledger_quarantine").count()}
 
 
+LEDGER_TABLE_SCHEMA = T.StructType([*SCHEMAS["ledger_transactions"].fields,
+                                    T.StructField("day", T.DateType(), True)])
+
+
 def read_ledger_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored day-partitioned ledger (13 columns plus ``day``)."""
-    return spark.read.parquet(path).select(*LEDGER_COLUMNS, "day")
+    return spark.read.schema(LEDGER_TABLE_SCHEMA).parquet(path).select(*LEDGER_COLUMNS, "day")
 
 
 def ledger_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
