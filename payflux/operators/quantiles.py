@@ -114,16 +114,18 @@ def exact_percentiles(df: DataFrame, value: str, groups: Sequence[str],
     picked = inside.join(located_b, cond2, "inner").select(
         *[F.col(c) for c in g], "_pi", "_side", "_frac", "_v")
 
-    lo = F.max(F.when(F.col("_side") == 0, F.col("_v")))
-    hi = F.max(F.when(F.col("_side") == 1, F.col("_v")))
-    res = picked.groupBy(*keys, "_pi").agg(lo.alias("_lo"), hi.alias("_hi"),
-                                           F.max("_frac").alias("_frac"))
-    res = res.withColumn(
-        "_x", (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo")))
-        .cast(f"decimal(38,{scale})"))
-    out = res.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_pi") == i, F.col("_x"))).alias(name)
-        for i, name in enumerate(names)])
+    # One aggregation assembles every percentile of a group: the two
+    # neighbouring values and the fraction between them, per probability.
+    parts = []
+    for i, _ in enumerate(probs):
+        this = F.col("_pi") == i
+        parts += [F.max(F.when(this & (F.col("_side") == 0), F.col("_v"))).alias(f"_lo{i}"),
+                  F.max(F.when(this & (F.col("_side") == 1), F.col("_v"))).alias(f"_hi{i}"),
+                  F.max(F.when(this, F.col("_frac"))).alias(f"_f{i}")]
+    res = picked.groupBy(*keys).agg(*parts)
+    out = res.select(*keys, *[
+        (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+        .cast(f"decimal(38,{scale})").alias(name) for i, name in enumerate(names)])
     if "_all" in g:
         out = out.drop("_all")
     return out

@@ -35,14 +35,20 @@ RUN_LOG_SCHEMA = T.StructType([*SCHEMAS["sync_runs"].fields,
                                T.StructField("run", T.StringType(), True)])
 
 
-def store_ledger(raw: DataFrame, out: str) -> dict[str, int]:
+def store_ledger(raw: DataFrame, out: str) -> None:
     """Validate a raw ledger export and store it partitioned by day."""
     good, bad = ops.split_ledger(raw)
     replace_table(good, f"{out}/ledger", ["day"], LEDGER_SORT)
     replace_table(bad, f"{out}/ledger_quarantine")
-    spark = raw.sparkSession
-    return {"loaded": spark.read.parquet(f"{out}/ledger").count(),
-            "quarantined": spark.read.parquet(f"{out}/ledger_quarantine").count()}
+
+
+def ledger_load_report(spark: SparkSession, out: str) -> DataFrame:
+    """Loaded and quarantined row counts of a stored ledger load (one row)."""
+    loaded = read_ledger_table(spark, f"{out}/ledger").agg(F.count(F.lit(1)).alias("loaded"))
+    quarantined = spark.read.parquet(f"{out}/ledger_quarantine").groupBy().agg(
+        F.count(F.lit(1)).alias("quarantined"))
+    return loaded.withColumn("_k", F.lit(1)).join(quarantined.withColumn("_k", F.lit(1)),
+                                                  "_k").drop("_k")
 
 
 LEDGER_TABLE_SCHEMA = T.StructType([*SCHEMAS["ledger_transactions"].fields,
