@@ -298,6 +298,19 @@ def partition_stats(spark: SparkSession, data_dir: str, out: str | None = None)
 def partition_counts(stats: DataFrame) -> DataFrame:
     """Number of partitions, rows and bytes per table from :func:`partition_stats`."""
     return stats.groupBy("table_name").agg(F.count(F.lit(1)).alias("partitions"),
-                                           F.sum("rows").alias("rows"),
-                                           F.sum("bytes").alias("bytes"))
+                                           F.sum("rows").cast("bigint").alias("rows"),
+                                           F.sum("bytes").cast("bigint").alias("bytes")
+                                           ).orderBy("table_name")
+
+
+def stored_partition_counts(spark: SparkSession, data_dir: str,
+                            out: str | None = None) -> DataFrame:
+    """Partitions, rows and bytes of the stored ledger and copy, and of the copy
+    after compaction (``copy_compacted``)."""
+    prepare(spark)
+    out = out or new_work_dir(spark, "partition_counts")
+    stats = partition_stats(spark, data_dir, out=out)
+    partition_compaction(spark, data_dir, out=f"{out}/compacted")
+    after = stored_partition_stats(spark, f"{out}/compacted/copy", "month", "copy_compacted")
+    return partition_counts(stats.unionByName(after))
 

@@ -76,7 +76,11 @@ def rewrite_partitions(new_rows: DataFrame, table: str, column: str, touched,
     staged = spark.read.schema(new_rows.schema).parquet(staging)
     present = {str(r[0]) for r in staged.select(column).distinct().collect()}
     if present:
-        write_partitioned(staged, table, [column], sort_by, mode="overwrite")
+        # The staged files are already range-partitioned and sorted, so the
+        # copy into place needs no second shuffle.
+        (staged.sortWithinPartitions(column, *sort_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+         .partitionBy(column).parquet(table))
     for value in touched:
         if str(value) not in present:
             path = partition_path(table, column, value)
