@@ -34,10 +34,14 @@ def ledger_rows(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
     The validity filter is applied first so it reaches the Parquet scan;
     only the needed columns travel through the de-duplicating shuffle.
+    With a column list the rows are de-duplicated on every kept column
+    (copies are identical, so this equals de-duplicating on the key), which
+    lets Catalyst push a caller's later filters on any of those columns below
+    the de-duplication and into the scan.
     """
     df = raw.filter(is_ledger_row())
     if columns is not None:
-        df = df.select(*_unique([*LEDGER_KEY, *columns]))
+        return df.select(*_unique([*LEDGER_KEY, *columns])).distinct()
     return df.dropDuplicates(list(LEDGER_KEY))
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payflux.functions.columns import hour_bucket, null_safe_differs
+from payflux.functions.columns import hour_bucket, null_safe_differs, row_digest
 from payflux.sources.schemas import STATUSES, TYPES
 
 
@@ -195,40 +195,58 @@ REFERENCES = (
 )
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats collapsed: rows are equal when every column is equal."""
-    return df.dropDuplicates()
+def _key_text(cols: Sequence[str]) -> Column:
+    """A (possibly composite) key as one comparable text value."""
+    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
 
 
-def orphans(child: DataFrame, parent: DataFrame, child_cols: Sequence[str],
-            parent_cols: Sequence[str]) -> DataFrame:
-    """Count of child rows whose (set) key matches no parent key.
-
-    Child rows are first counted per key value, so the anti-join sees each
-    key once however many rows carry it.
-    """
-    set_ = F.lit(True)
-    for c in child_cols:
-        set_ = set_ & F.col(c).isNotNull()
-    per_key = child.filter(set_).groupBy(*child_cols).agg(F.count(F.lit(1)).alias("_n"))
-    pkeys = parent.select(*[F.col(p).alias(c) for c, p in zip(child_cols, parent_cols)]) \
-        .where(" AND ".join(f"`{c}` IS NOT NULL" for c in child_cols)).distinct()
-    lost = per_key.join(pkeys, list(child_cols), "left_anti")
-    return lost.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans"))
+def _all_set(cols: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 def orphan_references(tables: Mapping[str, DataFrame],
                       references: Sequence[Reference] = REFERENCES) -> DataFrame:
-    """One row per reference: distinct child rows pointing at no parent."""
-    dedup = {name: distinct_rows(df) for name, df in tables.items()}
-    parts = []
+    """One row per reference: distinct child rows pointing at no parent.
+
+    Each child table is reduced once to its distinct rows, represented by
+    the reference columns and a 128-bit digest of the whole row, so wide
+    rows are not shuffled whole and a table with several references is
+    read once. The (relation, key) pairs are counted per key before one
+    anti-join against the union of all parent keys, so a key carried by a
+    large share of the rows meets the parents as a single row.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    by_child: dict[str, list[tuple[int, Reference]]] = {}
     for i, ref in enumerate(references):
-        o = orphans(dedup[ref.child], tables[ref.parent], ref.child_cols, ref.parent_cols)
-        parts.append(o.select(F.lit(ref.name).alias("relation"), "orphans", F.lit(i).alias("_o")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("_o").drop("_o")
+        by_child.setdefault(ref.child, []).append((i, ref))
+    keyed = None
+    for child, refs in by_child.items():
+        df = tables[child]
+        cols = sorted({c for _, r in refs for c in r.child_cols})
+        h1, h2 = row_digest(df.columns)
+        narrow = df.select(*cols, h1.alias("_h1"), h2.alias("_h2")).distinct()
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("rel"),
+                     F.when(_all_set(r.child_cols), _key_text(r.child_cols)).alias("key"))
+            for i, r in refs])).alias("_p")
+        part = narrow.select(pairs).select("_p.rel", "_p.key").where("key IS NOT NULL")
+        keyed = part if keyed is None else keyed.unionByName(part)
+    counted = keyed.groupBy("rel", "key").agg(F.count(F.lit(1)).alias("_n"))
+    parents = None
+    for i, ref in enumerate(references):
+        pk = tables[ref.parent].where(_all_set(ref.parent_cols)).select(
+            F.lit(i).alias("rel"), _key_text(ref.parent_cols).alias("key"))
+        parents = pk if parents is None else parents.unionByName(pk)
+    lost = counted.join(parents.distinct(), ["rel", "key"], "left_anti")
+    per_rel = lost.groupBy("rel").agg(F.sum("_n").alias("_o"))
+    names = spark.createDataFrame([(i, r.name) for i, r in enumerate(references)],
+                                  "rel int, relation string")
+    return (names.join(per_rel, "rel", "left")
+            .select("relation", F.coalesce("_o", F.lit(0)).cast("bigint").alias("orphans"), "rel")
+            .orderBy("rel").drop("rel"))
 
 
 PARITY_COLUMNS = ("amount", "status", "type", "source_institution", "destination_institution",

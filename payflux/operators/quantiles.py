@@ -49,6 +49,9 @@ def exact_percentiles(df: DataFrame, value: str, groups: Sequence[str],
     v = F.col(value).cast(_D0)
     vals = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    # The frequency table is read three times below; checkpointing it (to the
+    # session's shared checkpoint folder) computes it once and cuts lineage.
+    vals = vals.checkpoint(eager=True)
 
     stats = vals.groupBy(*keys).agg(
         F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
