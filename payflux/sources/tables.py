@@ -24,3 +24,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def scan_time_range(spark: SparkSession, path: str, schema, lo, hi, column: str = "created_at",
+                    partition_column: str | None = "day") -> DataFrame:
+    """Rows of a time-partitioned table with ``lo <= column < hi``.
+
+    A filter on the timestamp alone prunes no partition, so the matching
+    predicate on the derived date partition column is added as well; Spark
+    then lists and reads only the partitions in range and pushes the
+    timestamp bounds into the Parquet scan.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.schema(schema).parquet(path) if schema is not None else \
+        spark.read.parquet(path)
+    cond = (F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi))
+    if partition_column is not None and partition_column in df.columns:
+        cond = cond & (F.col(partition_column) >= F.lit(lo.date())) \
+            & (F.col(partition_column) <= F.lit(hi.date()))
+    return df.filter(cond)
