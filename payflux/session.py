@@ -29,6 +29,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in _JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        # The cluster names its shared folder in the configuration; make
+        # DataFrame.checkpoint() use it too.
+        spark.sparkContext.setCheckpointDir(configured)
     return spark
 
 
