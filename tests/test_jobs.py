@@ -134,7 +134,7 @@ def test_snapshot_manifest_matches(spark, sf0001):
 
 
 def test_legacy_load_accounts_for_every_row(spark, data_root):
-    odd = f"{data_root}/../odd" if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
+    odd = f"{data_root}/odd"
     data = odd if os.path.isdir(odd) else f"{data_root}/sf0.01"
     res = {r.table_name: r for r in loads.legacy_load(spark, data).collect()}
     for t in LEGACY_TABLES:
@@ -156,6 +156,13 @@ def test_hourly_stream_equals_batch(spark, sf0001):
     assert _rows(got) == _rows(want.select(*rollup_jobs.HOURLY_COLUMNS))
 
 
+def test_hourly_stream_restart_changes_nothing(spark, sf0001):
+    out = new_work_dir(spark, "test-restart")
+    first = _rows(streaming.volume_hourly_stream(spark, sf0001, out=out))
+    again = _rows(streaming.volume_hourly_stream(spark, sf0001, out=out))
+    assert first == again
+
+
 def test_state_stream_equals_batch(spark, sf0001):
     got = streaming.rollup_state_stream(spark, sf0001)
     want = rollups.status_funnel_state(current_copy(load(spark, sf0001, "transaction_versions")))
@@ -183,3 +190,30 @@ def test_synthetic_ledger_is_seeded_and_shaped(spark, sf001):
     assert a.select("id").distinct().count() == 100_000
     assert a.filter(F.col("settled_at").isNotNull()
                     & ~F.col("status").isin("settled", "reversed")).count() == 0
+
+
+def test_refresh_window_applies_the_late_data_rule(spark):
+    from decimal import Decimal
+
+    from payflux.operators.lifecycle import refresh_window
+    from payflux.sources.schemas import SCHEMAS
+    # made-up ledger: one row 2 days back and one 5 days back, both pending
+    as_of = dt.datetime(2026, 6, 21)
+    t2, t5 = as_of - dt.timedelta(days=2, hours=3), as_of - dt.timedelta(days=5, hours=3)
+
+    def ledger(status2, status5):
+        rows = [("a", "ea", Decimal("10.00"), "BRL", status2, "pix", "1", "2", None, None, t2,
+                 None, "{}"),
+                ("b", "eb", Decimal("20.00"), "BRL", status5, "pix", "1", "2", None, None, t5,
+                 None, "{}")]
+        return ledger_rows(spark.createDataFrame(rows, SCHEMAS["ledger_transactions"]))
+
+    out = new_work_dir(spark, "test-late")
+    rollup_jobs.store_volume_hourly(rollups.volume_hourly(ledger("pending", "pending")),
+                                    f"{out}/rollup")
+    lo, hi = refresh_window(as_of, dt.timedelta(days=3), dt.timedelta(hours=1), None, None,
+                            "hour")
+    lifecycle.refresh_hourly(spark, ledger("failed", "failed"), f"{out}/rollup", lo, hi,
+                             f"{out}/staging")
+    got = {(r.bucket, r.status) for r in spark.read.parquet(f"{out}/rollup").collect()}
+    assert got == {(t2.replace(minute=0), "failed"), (t5.replace(minute=0), "pending")}
