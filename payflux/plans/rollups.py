@@ -8,6 +8,8 @@ stored rollup path; without one they build the rollup from the ledger.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,19 +71,45 @@ def _daily(spark, data_dir, rollup_path):
     return build_settlement_daily(spark, data_dir)
 
 
+def monthly_volume_from_ledger(ledger: DataFrame, as_of, months: int = 6) -> DataFrame:
+    """Monthly report over raw ledger rows, building only the hourly buckets it needs.
+
+    The month bound is applied to ``created_at`` before the rollup, so the
+    scan skips older data; the result equals re-summing the full rollup.
+    """
+    lo = ops.month_start(as_of, months)
+    recent = ledger.filter(F.col("created_at") >= F.lit(lo))
+    return ops.monthly_volume(ops.volume_hourly(recent), as_of, months)
+
+
+def top_institutions_from_ledger(ledger: DataFrame, configs: DataFrame, as_of, days: int = 90,
+                                 limit: int = 20) -> DataFrame:
+    """Top institutions over raw ledger rows, building only the days it needs."""
+    lo = (as_of - dt.timedelta(days=days)).replace(hour=0, minute=0, second=0, microsecond=0)
+    recent = ledger.filter(F.col("created_at") >= F.lit(lo))
+    return ops.top_institutions(ops.settlement_daily(recent), configs, as_of, days, limit)
+
+
 def monthly_volume(spark: SparkSession, data_dir: str, as_of=None, months: int = 6,
                    rollup_path: str | None = None) -> DataFrame:
     """Monthly count and volume by rail and status, from the hourly rollup."""
-    return ops.monthly_volume(_hourly(spark, data_dir, rollup_path), as_of_or_default(as_of),
-                              months)
+    as_of = as_of_or_default(as_of)
+    if rollup_path:
+        return ops.monthly_volume(_hourly(spark, data_dir, rollup_path), as_of, months)
+    return monthly_volume_from_ledger(ledger(spark, data_dir, ["amount", "type", "status"]),
+                                      as_of, months)
 
 
 def top_institutions(spark: SparkSession, data_dir: str, as_of=None, days: int = 90,
                      limit: int = 20, rollup_path: str | None = None) -> DataFrame:
     """Institutions ranked by recent volume, from the daily rollup."""
-    return ops.top_institutions(_daily(spark, data_dir, rollup_path),
-                                load(spark, data_dir, "institution_configs"),
-                                as_of_or_default(as_of), days, limit)
+    configs = load(spark, data_dir, "institution_configs")
+    as_of = as_of_or_default(as_of)
+    if rollup_path:
+        return ops.top_institutions(_daily(spark, data_dir, rollup_path), configs, as_of, days,
+                                    limit)
+    tx = ledger(spark, data_dir, ["amount", "status", "settled_at", "source_institution"])
+    return top_institutions_from_ledger(tx, configs, as_of, days, limit)
 
 
 def rollup_coverage(spark: SparkSession, data_dir: str, hourly_path: str | None = None,
