@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payflux.operators.ledger import created_between
+
 
 def _hour_floor(t: dt.datetime) -> dt.datetime:
     return t.replace(minute=0, second=0, microsecond=0)
@@ -30,7 +32,7 @@ def hourly_counts(ledger: DataFrame, as_of: dt.datetime, hours: int = 48,
     """Observed hourly counts and sums inside the window (empty hours absent)."""
     hi = _hour_floor(as_of)
     lo = hi - dt.timedelta(hours=hours)
-    rows = ledger.filter((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi)))
+    rows = created_between(ledger, lo, hi)
     if rail is not None:
         rows = rows.filter(F.col("type") == rail)
     return rows.groupBy(F.date_trunc("hour", "created_at").alias("bucket")).agg(

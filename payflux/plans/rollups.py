@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflux.operators import rollups as ops
+from payflux.operators.ledger import created_between
 from payflux.plans.common import as_of_or_default, current, ledger, load
 from payflux.session import new_work_dir
 from payflux.sources.writers import read_back, replace_table
@@ -78,7 +79,7 @@ def monthly_volume_from_ledger(ledger: DataFrame, as_of, months: int = 6) -> Dat
     scan skips older data; the result equals re-summing the full rollup.
     """
     lo = ops.month_start(as_of, months)
-    recent = ledger.filter(F.col("created_at") >= F.lit(lo))
+    recent = created_between(ledger, lo)
     return ops.monthly_volume(ops.volume_hourly(recent), as_of, months)
 
 
@@ -86,7 +87,7 @@ def top_institutions_from_ledger(ledger: DataFrame, configs: DataFrame, as_of, d
                                  limit: int = 20) -> DataFrame:
     """Top institutions over raw ledger rows, building only the days it needs."""
     lo = (as_of - dt.timedelta(days=days)).replace(hour=0, minute=0, second=0, microsecond=0)
-    recent = ledger.filter(F.col("created_at") >= F.lit(lo))
+    recent = created_between(ledger, lo)
     return ops.top_institutions(ops.settlement_daily(recent), configs, as_of, days, limit)
 
 
