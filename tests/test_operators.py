@@ -228,3 +228,21 @@ def test_zero_volume_alert_cuts_at_business_hours(spark):
     assert [(r.start, r.end) for r in business] == [
         (dt.datetime(2026, 6, 18, 9, 0), dt.datetime(2026, 6, 18, 18, 0)),
         (dt.datetime(2026, 6, 19, 9, 0), dt.datetime(2026, 6, 19, 10, 0))]
+
+
+def test_approximate_percentiles_within_one_percent_rank(spark):
+    rnd = np.random.default_rng(11)
+    n = 5000
+    lat = rnd.exponential(300.0, n)
+    base = dt.datetime(2026, 6, 1)
+    rows = [ledger_row(i, base, status="settled", src="00000009",
+                       settled_at=base + dt.timedelta(seconds=float(s))) for i, s in enumerate(lat)]
+    tx = ledger_rows(ledger_df(spark, rows))
+    got = ledger_reports.settlement_percentiles_approx(tx, dt.datetime(2026, 6, 21)).first()
+    secs = np.array(sorted(round(s * 1e6) / 1e6 for s in lat))
+    for p, value in ((0.95, got.p95_latency_s), (0.99, got.p99_latency_s)):
+        lo, hi = np.quantile(secs, [p - 0.01, p + 0.01])
+        assert lo <= value <= hi
+    exact = ledger_reports.settlement_percentiles(tx, dt.datetime(2026, 6, 21)).first()
+    assert float(exact.p95_latency_s) == pytest.approx(np.quantile(secs, 0.95), abs=0.05)
+    assert exact.settled == n
