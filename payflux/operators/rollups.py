@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from payflux.functions.columns import day_bucket, hour_bucket, latency_micros, latency_whole_seconds
 from payflux.functions.numeric import micros_to_seconds, round_ratio, unscaled
 from payflux.operators.dimensions import enrich
+from payflux.operators.quantiles import exact_percentiles
 
 _D0 = "decimal(38,0)"
 
@@ -131,6 +132,33 @@ def daily_summary_report(state: DataFrame, configs: DataFrame, limit: int = 10)
                                                           "source_institution", "type")
 
 
+def daily_summary_exact(current: DataFrame, configs: DataFrame, limit: int = 10) -> DataFrame:
+    """The daily summary report with the exact interpolated 95th percentile.
+
+    Same rows as :func:`daily_summary_report`, but ``p95_amount`` is the
+    exact continuous percentile of the current rows' amounts (selected with
+    the distributed rank search), for checking the sketch.
+    """
+    agg = current.groupBy("source_institution", "type").agg(
+        F.count(F.lit(1)).alias("tx"),
+        F.sum("amount").cast("decimal(28,2)").alias("total_amount"))
+    top = agg.orderBy(F.col("tx").desc(), "source_institution", "type").limit(limit)
+    cents = current.join(F.broadcast(top.select("source_institution", "type")),
+                         ["source_institution", "type"], "left_semi").select(
+        "source_institution", "type", unscaled(F.col("amount")).alias("_c"))
+    pct = exact_percentiles(cents, "_c", ["source_institution", "type"], [0.95], ["_p95"])
+    out = top.join(pct, ["source_institution", "type"], "left").select(
+        "source_institution", "type", "tx", "total_amount",
+        round_ratio(unscaled(F.col("total_amount")), F.col("tx").cast(_D0) * 100, 2,
+                    "half_up").cast("decimal(22,2)").alias("avg_amount"),
+        F.round((F.col("_p95") / 100).cast("double"), 2).alias("p95_amount"))
+    out = enrich(out, configs, "source_institution", "institution_code",
+                 {"institution_name": "institution"})
+    return out.select("source_institution", "institution", "type", "tx", "total_amount",
+                      "avg_amount", "p95_amount").orderBy(F.col("tx").desc(),
+                                                          "source_institution", "type")
+
+
 def status_funnel_state(current: DataFrame) -> DataFrame:
     """Per (day, rail, status): count and whole-second latency sum/count."""
     has = F.col("settled_at").isNotNull()

@@ -246,3 +246,22 @@ def test_approximate_percentiles_within_one_percent_rank(spark):
     exact = ledger_reports.settlement_percentiles(tx, dt.datetime(2026, 6, 21)).first()
     assert float(exact.p95_latency_s) == pytest.approx(np.quantile(secs, 0.95), abs=0.05)
     assert exact.settled == n
+
+
+def test_sketch_report_agrees_with_exact_mode(spark, sf001):
+    from payflux.plans.common import current, load
+    cur = current(spark, sf001, ["amount"])
+    configs = load(spark, sf001, "institution_configs")
+    sketch = {(r.source_institution, r.type): r for r in
+              rollups.daily_summary_report(rollups.daily_summary_state(cur), configs).collect()}
+    exact = {(r.source_institution, r.type): r for r in
+             rollups.daily_summary_exact(cur, configs).collect()}
+    assert sketch.keys() == exact.keys()
+    for k, e in exact.items():
+        s = sketch[k]
+        assert (s.tx, s.total_amount, s.avg_amount) == (e.tx, e.total_amount, e.avg_amount)
+        amounts = np.array(sorted(float(r.amount) for r in cur.filter(
+            (F.col("source_institution") == k[0]) & (F.col("type") == k[1])).collect()))
+        lo, hi = np.quantile(amounts, [0.94, 0.96])
+        assert lo - 0.01 <= s.p95_amount <= hi + 0.01
+        assert e.p95_amount == pytest.approx(round(float(np.quantile(amounts, 0.95)), 2), abs=0.011)
