@@ -48,3 +48,16 @@ def enrich(df: DataFrame, dim: DataFrame, key: str, dim_key: str,
         side = broadcast_if_small(side)
     out = df.join(side, df[key] == side["_dim_key"], "left")
     return out.drop("_dim_key")
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Combine one-row summaries into one row, without a join.
+
+    Each frame holds a single row of distinct columns; they are stacked
+    (missing columns NULL) and folded with one global aggregate.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    cols = list(dict.fromkeys(c for f in frames for c in f.columns))
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])

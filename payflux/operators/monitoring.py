@@ -64,9 +64,9 @@ def lag_alert(runs: DataFrame, threshold: float = 300.0, lookback_minutes: int =
     (tick minus row number is constant along a run of ticks); an episode
     fires when it lasts ``hold`` minutes past its first tick.
     """
-    bounds = runs.agg(F.max("finished_at").alias("_maxf")).select(
-        (F.date_trunc("minute", "_maxf") + F.make_dt_interval(mins=F.lit(lookback_minutes)))
-        .alias("_last_tick"))
+    newest = runs.agg(F.max("finished_at")).first()[0]
+    last_tick = (newest.replace(second=0, microsecond=0)
+                 + dt.timedelta(minutes=lookback_minutes)) if newest else None
     hot = runs.filter(F.col("lag_seconds") > F.lit(threshold)).select("finished_at",
                                                                        "lag_seconds")
     first = F.date_trunc("minute", "finished_at")
@@ -84,12 +84,10 @@ def lag_alert(runs: DataFrame, threshold: float = 300.0, lookback_minutes: int =
                                      F.max("value").alias("peak_lag_s"))
     ep = ep.filter(F.col("_end") >= F.col("pending_since")
                    + F.make_dt_interval(mins=F.lit(hold_minutes)))
-    # `bounds` is a single row; a constant key pairs it with every episode.
-    ep = ep.withColumn("_k", F.lit(1)).join(bounds.withColumn("_k", F.lit(1)), "_k")
     return ep.select(
         "pending_since",
         (F.col("pending_since") + F.make_dt_interval(mins=F.lit(hold_minutes))).alias("fired_at"),
-        F.when(F.col("_end") < F.col("_last_tick"),
+        F.when(F.col("_end") < F.lit(last_tick),
                F.col("_end") + F.expr("INTERVAL 1 MINUTE")).alias("resolved_at"),
         F.col("peak_lag_s").cast("double").alias("peak_lag_s")).orderBy("pending_since")
 

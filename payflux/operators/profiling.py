@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payflux.functions.columns import latency_micros
 from payflux.functions.numeric import round_ratio, unscaled
+from payflux.operators.dimensions import side_by_side
 from payflux.operators.ledger_reports import reconciliation_events
 from payflux.operators.quantiles import exact_percentiles
 
@@ -42,8 +43,7 @@ def amount_stats(ledger: DataFrame) -> DataFrame:
     def cents(c):
         return round_ratio(unscaled(F.col(c), 6), F.lit(10 ** 8), 2, "half_up")
 
-    # Both sides hold exactly one row; the key makes the pairing an equi-join.
-    out = base.withColumn("_k", F.lit(1)).join(pct.withColumn("_k", F.lit(1)), "_k", "left")
+    out = side_by_side(base, pct)
     return out.select(
         "n", "min_amount",
         cents("_median").cast("decimal(18,2)").alias("median"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflux.functions.columns import hour_bucket, null_safe_differs, row_digest
+from payflux.operators.dimensions import side_by_side
 from payflux.sources.schemas import STATUSES, TYPES
 
 
@@ -308,9 +309,8 @@ def hourly_volume_drift(source: DataFrame, target: DataFrame, lo=None, hi=None)
 
 def freshness_gap(source: DataFrame, target: DataFrame) -> DataFrame:
     """Newest ``created_at`` on both sides and their gap in whole seconds."""
-    s = source.agg(F.max("created_at").alias("source_max")).withColumn("_k", F.lit(1))
-    t = target.agg(F.max("created_at").alias("target_max")).withColumn("_k", F.lit(1))
-    j = s.join(t, "_k")
+    j = side_by_side(source.agg(F.max("created_at").alias("source_max")),
+                     target.agg(F.max("created_at").alias("target_max")))
     gap = F.unix_seconds("source_max") - F.unix_seconds("target_max")
     return j.select("source_max", "target_max", gap.alias("gap_s"),
                     (gap == 0).alias("converged"))

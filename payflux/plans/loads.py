@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from payflux.operators import loads as ops
 from payflux.operators import rollups
+from payflux.operators.dimensions import side_by_side
 from payflux.operators.ledger import current_copy
 from payflux.plans.common import load
 from payflux.session import new_work_dir, prepare
@@ -47,8 +48,7 @@ def ledger_load_report(spark: SparkSession, out: str) -> DataFrame:
     loaded = read_ledger_table(spark, f"{out}/ledger").agg(F.count(F.lit(1)).alias("loaded"))
     quarantined = spark.read.parquet(f"{out}/ledger_quarantine").groupBy().agg(
         F.count(F.lit(1)).alias("quarantined"))
-    return loaded.withColumn("_k", F.lit(1)).join(quarantined.withColumn("_k", F.lit(1)),
-                                                  "_k").drop("_k")
+    return side_by_side(loaded, quarantined)
 
 
 LEDGER_TABLE_SCHEMA = T.StructType([*SCHEMAS["ledger_transactions"].fields,
@@ -216,10 +216,7 @@ def migration_report(source: dict[str, DataFrame], target: dict[str, DataFrame])
             cond = miss if cond is None else (cond | miss)
         orphans = marked.agg((F.count_if(cond) if cond is not None else orphan_cnt)
                              .cast("bigint").alias("orphans"))
-        # Four one-row summaries, paired on a constant key.
-        row = sd.withColumn("_k", F.lit(1))
-        for one in (td, keys, orphans):
-            row = row.join(one.withColumn("_k", F.lit(1)), "_k")
+        row = side_by_side(sd, td, keys, orphans)
         parts.append(row.select(F.lit(name).alias("table_name"), "source_rows", "target_rows",
                                 F.col("distinct_keys").cast("bigint"),
                                 F.col("_next").cast("bigint").alias("next_identity"),
