@@ -44,3 +44,31 @@ def scan_time_range(spark: SparkSession, path: str, schema, lo, hi, column: str
         cond = cond & (F.col(partition_column) >= F.lit(lo.date())) \
             & (F.col(partition_column) <= F.lit(hi.date()))
     return df.filter(cond)
+
+
+def footer_max(spark: SparkSession, path: str, column: str, where=None, schema=None):
+    """Greatest value of a numeric ``column`` under ``path``, from file footers.
+
+    Parquet files record min/max per row group, so with aggregate pushdown
+    (a DataSource V2 read) the maximum is answered from the footers without
+    reading the column itself. ``where`` may only filter partition columns.
+    """
+    from pyspark.sql import functions as F
+
+    keys = ("spark.sql.parquet.aggregatePushdown", "spark.sql.sources.useV1SourceList")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    v1 = [s for s in (saved[keys[1]] or "").split(",") if s.strip() and s.strip() != "parquet"]
+    spark.conf.set("spark.sql.sources.useV1SourceList", ",".join(v1))
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = reader.parquet(path)
+        if where is not None:
+            df = df.filter(where)
+        return df.agg(F.max(column)).first()[0]
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
