@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite an existing path this process did not create."""
+    if exists(spark, path) and not _owned(path):
+        raise PermissionError(f"refusing to overwrite {path!r}: not created by this job run")
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder created by this process (refuses any other path)."""
     if not _owned(path):

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payflux.sources.storage import check_replaceable, exists, partition_path, remove_tree
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                       sort_by: Sequence[str] = (), mode: str = "overwrite",
@@ -24,6 +26,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     :func:`payflux.session.prepare`) replaces only the partitions present
     in ``df``; :func:`replace_table` replaces the whole table.
     """
+    if mode == "overwrite":
+        check_replaceable(df.sparkSession, path)
     order = [*partition_by, *sort_by]
     out = df
     if order:
@@ -41,7 +45,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   sort_by: Sequence[str] = ()) -> None:
-    """Replace every partition of the table at ``path`` with ``df``."""
+    """Replace every partition of the table at ``path`` with ``df``.
+
+    Only a new path or one created by this run may be replaced.
+    """
+    check_replaceable(df.sparkSession, path)
     order = [*partition_by, *sort_by]
     out = df
     if order:
@@ -69,9 +77,8 @@ def rewrite_partitions(new_rows: DataFrame, table: str, column: str, touched,
     partitions left without rows are removed. Untouched partitions keep
     their files.
     """
-    from payflux.sources.storage import exists, partition_path, remove_tree
-
     spark = new_rows.sparkSession
+    check_replaceable(spark, table)
     write_partitioned(new_rows, staging, [column], sort_by, mode="overwrite")
     staged = spark.read.schema(new_rows.schema).parquet(staging)
     present = {str(r[0]) for r in staged.select(column).distinct().collect()}
