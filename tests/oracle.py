@@ -13,21 +13,32 @@ import duckdb
 import pandas as pd
 
 import payflux.plans
+import payflux.streaming
 
-SQL_DIR = Path(payflux.plans.__file__).resolve().parent
+SQL_DIRS = (Path(payflux.plans.__file__).resolve().parent,
+            Path(payflux.streaming.__file__).resolve().parent)
 TABLES = ("ledger_transactions", "transaction_versions", "reconciliation_events", "accounts",
           "institution_configs", "institution_partners", "users", "legacy_accounts",
           "account_limits", "sync_runs", "sync_cursors", "query_log")
 
 
+def _sql_file(name: str) -> Path:
+    for d in SQL_DIRS:
+        if (d / f"{name}.sql").exists():
+            return d / f"{name}.sql"
+    raise KeyError(name)
+
+
 def oracle_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for d in SQL_DIRS for p in d.glob("*.sql"))
 
 
 def job(name: str):
     """The job of that name among the plan modules."""
-    for mod in pkgutil.iter_modules(payflux.plans.__path__):
-        m = importlib.import_module(f"payflux.plans.{mod.name}")
+    mods = [f"payflux.plans.{m.name}" for m in pkgutil.iter_modules(payflux.plans.__path__)]
+    mods += [f"payflux.streaming.{m.name}" for m in pkgutil.iter_modules(payflux.streaming.__path__)]
+    for mod in mods:
+        m = importlib.import_module(mod)
         fn = getattr(m, name, None)
         if callable(fn) and getattr(fn, "__module__", "") == m.__name__:
             return fn
@@ -39,7 +50,7 @@ def run_sql(name: str, data_dir: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute((SQL_DIR / f"{name}.sql").read_text()).df()
+    return con.execute(_sql_file(name).read_text()).df()
 
 
 def _norm(v):
