@@ -36,9 +36,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _hash_block(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
+def _hash_block(data: np.ndarray, inside: np.ndarray, most_bytes: int | None) -> np.ndarray:
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
+    if most_bytes:
+        ends = np.minimum(ends, starts + most_bytes)
     up, down = (_UP, _DOWN) if len(data) <= BLOCK else \
         (_powers(_BASE, len(data)), _powers(_INVERSE, len(data)))
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -46,8 +48,12 @@ def _hash_block(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_hashes(text: str | None, word_bytes: np.ndarray = NOT_SPACE) -> np.ndarray:
-    """64-bit hashes of the words of ``text`` in order; none for a null text."""
+def word_hashes(text: str | None, word_bytes: np.ndarray = NOT_SPACE,
+                most_bytes: int | None = None) -> np.ndarray:
+    """64-bit hashes of the words of ``text`` in order; none for a null text.
+
+    With ``most_bytes``, only so many bytes from the start of each word count.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     inside = word_bytes[data]
     parts, start = [], 0
@@ -60,7 +66,7 @@ def word_hashes(text: str | None, word_bytes: np.ndarray = NOT_SPACE) -> np.ndar
             else:  # one word longer than a block
                 while stop < len(data) and inside[stop]:
                     stop += 1
-        parts.append(_hash_block(data[start:stop], inside[start:stop]))
+        parts.append(_hash_block(data[start:stop], inside[start:stop], most_bytes))
         start = stop
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 

@@ -1,7 +1,7 @@
 """Severity of toxic text by cumulative-link ordinal regression.
 
-The features are sparse: how often each of a few hundred telling words
-occurs. One weight per word moves a document along a single scale, and
+The features are sparse: how often each of a few hundred telling words and
+word stems occurs. One weight per word moves a document along a single scale, and
 ordered thresholds cut that scale into grades, so the grades share their
 weights. The result is the expected grade.
 """
@@ -20,8 +20,15 @@ from payflux.llm.staging import sampled_by_hash, staged
 from payflux.llm.tokens import LETTERS, word_hashes
 
 
+#: Bytes from the start of a word that count as its stem.
+STEM_BYTES = 6
+
+
 def _words(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").lower(), LETTERS).view(np.int64)
+    """Hashes of the words of a text, then those of their stems."""
+    lower = (text or "").lower()
+    return np.concatenate([word_hashes(lower, LETTERS),
+                           ~word_hashes(lower, LETTERS, STEM_BYTES)]).view(np.int64)
 
 
 @dataclass
@@ -48,8 +55,8 @@ class OrdinalModel:
         return np.diff(np.hstack([0 * ends, upto, ends]))
 
 
-def fit(words: np.ndarray, x: np.ndarray, grade: np.ndarray, grades: int, ridge: float = 1.0,
-        rounds: int = 400) -> OrdinalModel:
+def fit(words: np.ndarray, x: np.ndarray, grade: np.ndarray, grades: int, ridge: float = 0.1,
+        rounds: int = 600) -> OrdinalModel:
     """Maximise the penalised likelihood by gradient steps of adaptive size.
 
     Thresholds stay in order: all but the first are sums of positive gaps.
