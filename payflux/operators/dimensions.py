@@ -17,22 +17,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-_SMALL: dict[tuple[int, int], bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The check counts at most ``max_rows + 1`` rows; its answer is remembered
-    per query plan, so looking the same dimension up repeatedly in one
-    session costs one small job.
+    The check counts at most ``max_rows + 1`` rows.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _SMALL.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SMALL[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def enrich(df: DataFrame, dim: DataFrame, key: str, dim_key: str,

@@ -93,6 +93,7 @@ def delete_predicate(lo=None, hi=None, marker_key: str | None = None,
     if hi is not None:
         cond = cond & (F.col("created_at") < F.lit(hi))
     if marker_key is not None:
-        cond = cond & (F.get_json_object("metadata", f"$.{marker_key}") == F.lit(marker_value))
+        keys = F.from_json("metadata", "map<string, string>")
+        cond = cond & (keys.getItem(marker_key) == F.lit(marker_value))
     return F.coalesce(cond, F.lit(False))
 

@@ -172,7 +172,16 @@ def slowest_queries(qlog: DataFrame, limit: int = 15) -> DataFrame:
                      round_ratio(F.col("total_ms"), F.col("calls"), 2, "half_up")
                      .cast("decimal(20,2)").alias("mean_ms"),
                      F.col("total_ms").cast("bigint").alias("total_ms"))
-    return out.orderBy(F.col("mean_ms").desc(), "statement").limit(limit)
+    exact = F.col("total_ms").cast("decimal(20,0)") / F.col("calls").cast("decimal(12,0)")
+    return out.orderBy(exact.desc(), "statement").limit(limit)
+
+
+def dead_letter_report(letters: DataFrame) -> DataFrame:
+    """Dead letters per UTC day and rule, replays of the same payload counted once."""
+    rule = F.trim(F.substring_index("error", ":", 1))
+    return letters.groupBy(F.to_date("failed_at").alias("day"), rule.alias("rule")).agg(
+        F.count_distinct("payload").alias("source_rows"), F.count(F.lit(1)).alias("letters"),
+        F.max("failed_at").alias("last_failed_at")).orderBy("day", "rule")
 
 
 def recent_query_failures(qlog: DataFrame, limit: int = 20) -> DataFrame:

@@ -43,12 +43,21 @@ def store_ledger(raw: DataFrame, out: str) -> None:
     replace_table(bad, f"{out}/ledger_quarantine")
 
 
-def ledger_load_report(spark: SparkSession, out: str) -> DataFrame:
-    """Loaded and quarantined row counts of a stored ledger load (one row)."""
-    loaded = read_ledger_table(spark, f"{out}/ledger").agg(F.count(F.lit(1)).alias("loaded"))
-    quarantined = spark.read.parquet(f"{out}/ledger_quarantine").groupBy().agg(
-        F.count(F.lit(1)).alias("quarantined"))
-    return side_by_side(loaded, quarantined)
+def ledger_load_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the raw ledger export and return the line written to the load's audit log."""
+    raw = load(spark, data_dir, "ledger_transactions")
+    out = out or new_work_dir(spark, "ledger_load_report")
+    store_ledger(raw, out)
+    counts = side_by_side(
+        raw.agg(F.count(F.lit(1)).alias("rows_read")),
+        read_ledger_table(spark, f"{out}/ledger").agg(F.count(F.lit(1)).alias("loaded")),
+        spark.read.parquet(f"{out}/ledger_quarantine").agg(F.count(F.lit(1)).alias("quarantined")))
+    repeats = (F.col("rows_read") - F.col("loaded") - F.col("quarantined")).alias("repeats")
+    line = counts.select("rows_read", repeats, "loaded", "quarantined").first()
+    report = spark.createDataFrame(
+        [line], "rows_read bigint, repeats bigint, loaded bigint, quarantined bigint")
+    report.write.mode("append").parquet(f"{out}/load_audit")
+    return report
 
 
 LEDGER_TABLE_SCHEMA = T.StructType([*SCHEMAS["ledger_transactions"].fields,

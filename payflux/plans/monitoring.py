@@ -18,6 +18,11 @@ def last_sync_runs(spark: SparkSession, data_dir: str, limit: int = 20) -> DataF
     return ops.last_runs(load(spark, data_dir, "sync_runs"), limit)
 
 
+def sync_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows that the sync could not deliver, per day and rule."""
+    return ops.dead_letter_report(load(spark, data_dir, "dead_letters"))
+
+
 def sync_lag_series(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
     """Per-minute lag and throughput of each sync job."""
     return ops.sync_lag_series(load(spark, data_dir, "sync_runs"), lo, hi)

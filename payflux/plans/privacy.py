@@ -1,7 +1,8 @@
 """Erasure jobs: mask data subjects and scrub personal keys from metadata.
 
 Both jobs take the erasure requests as a DataFrame with a ``document``
-column (or a list of tax ids) and rewrite tables stored by this run.
+column or a list of tax ids; by default they work off the pending rows of the
+``erasure_requests`` table. They rewrite tables stored by this run.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ from payflux.sources.schemas import LEDGER_COLUMNS
 from payflux.sources.writers import replace_table, rewrite_partitions
 
 
+def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax ids of the erasure requests that are still open."""
+    return load(spark, data_dir, "erasure_requests").filter(F.col("status") == "pending") \
+        .select("document")
+
+
 def as_requests(spark: SparkSession, documents) -> DataFrame:
     """Erasure requests as a one-column DataFrame (``document``)."""
     if isinstance(documents, DataFrame):
@@ -53,11 +60,13 @@ def erase(spark: SparkSession, accounts: DataFrame, users: DataFrame, requests:
     return matches.orderBy("table_name", "row_id")
 
 
-def subject_erasure(spark: SparkSession, data_dir: str, documents, out: str | None = None
-                    ) -> DataFrame:
+def subject_erasure(spark: SparkSession, data_dir: str, documents=None,
+                    out: str | None = None) -> DataFrame:
     """Anonymize the requested subjects in accounts and legacy users."""
     prepare(spark)
     out = out or new_work_dir(spark, "subject_erasure")
+    if documents is None:
+        documents = pending_requests(spark, data_dir)
     return erase(spark, load(spark, data_dir, "accounts"), load(spark, data_dir, "users"),
                  as_requests(spark, documents), out)
 
@@ -88,11 +97,13 @@ def scrub(spark: SparkSession, ledger_table: str, accounts: DataFrame, requests:
     return fixed.select("id", "created_at", "metadata").orderBy("created_at", "id")
 
 
-def metadata_scrub(spark: SparkSession, data_dir: str, documents,
+def metadata_scrub(spark: SparkSession, data_dir: str, documents=None,
                    keys: Sequence[str] = ops.DEFAULT_KEYS, out: str | None = None) -> DataFrame:
     """Remove the requested subjects' personal keys from ledger metadata."""
     prepare(spark)
     out = out or new_work_dir(spark, "metadata_scrub")
     store_ledger(load(spark, data_dir, "ledger_transactions"), out)
+    if documents is None:
+        documents = pending_requests(spark, data_dir)
     return scrub(spark, f"{out}/ledger", load(spark, data_dir, "accounts"),
                  as_requests(spark, documents), keys, out)

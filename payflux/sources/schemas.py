@@ -127,6 +127,16 @@ SCHEMAS = {
         ("query_duration_ms", T.LongType()), ("written_rows", T.LongType()),
         ("exception", T.StringType()),
     ),
+    "dead_letters": _fields(
+        ("pipeline", T.StringType()), ("payload", T.StringType()),
+        ("error", T.StringType()), ("retries", T.LongType()),
+        ("failed_at", T.TimestampType()),
+    ),
+    "erasure_requests": _fields(
+        ("request_id", T.StringType()), ("document", T.StringType()),
+        ("status", T.StringType()), ("requested_at", T.TimestampType()),
+        ("completed_at", T.TimestampType()),
+    ),
 }
 
 # Dead-letter rows: the failing record as JSON, the first failing rule.
@@ -145,5 +155,5 @@ ALL_TABLES = (
     "ledger_transactions", "transaction_versions", "reconciliation_events",
     "accounts", "institution_configs", "institution_partners", "users",
     "legacy_accounts", "account_limits", "sync_runs", "sync_cursors",
-    "query_log",
+    "query_log", "dead_letters", "erasure_requests",
 )

@@ -19,7 +19,8 @@ SQL_DIRS = (Path(payflux.plans.__file__).resolve().parent,
             Path(payflux.streaming.__file__).resolve().parent)
 TABLES = ("ledger_transactions", "transaction_versions", "reconciliation_events", "accounts",
           "institution_configs", "institution_partners", "users", "legacy_accounts",
-          "account_limits", "sync_runs", "sync_cursors", "query_log")
+          "account_limits", "sync_runs", "sync_cursors", "query_log",
+          "dead_letters", "erasure_requests")
 
 
 def _sql_file(name: str) -> Path:

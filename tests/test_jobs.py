@@ -180,6 +180,26 @@ def test_sync_stream_equals_one_batch_run(spark, data_root):
     assert _rows(streamed.select(*cols)) == _rows(batch.select(*cols))
 
 
+def test_sync_stream_loses_nothing_from_many_files(spark, sf0001, tmp_path):
+    """A backlog in 70 shuffled files takes two batches, of which each logs one run."""
+    data = str(tmp_path / "data")
+    load(spark, sf0001, "transaction_versions").write.parquet(f"{data}/transaction_versions.parquet")
+    old = load(spark, sf0001, "sync_cursors").withColumn(
+        "last_value", F.col("last_value") - F.expr("interval 20 days"))
+    old.write.parquet(f"{data}/sync_cursors.parquet")
+    load(spark, sf0001, "ledger_transactions").repartition(70) \
+        .write.parquet(f"{data}/ledger_transactions.parquet")
+    out = new_work_dir(spark, "test-many-files")
+    streamed = streaming.sync_stream(spark, data, out=out)
+    root = new_work_dir(spark, "test-one-batch")
+    sync.sync_inserts(spark, data, root=root)
+    sync.sync_mutations(spark, data, root=root)
+    batch = current_copy(sync.SyncStore.for_data_dir(data, root).target(spark))
+    cols = [c for c in VERSION_COLUMNS if c != "ingest_seq"]
+    assert _rows(streamed.select(*cols)) == _rows(batch.select(*cols))
+    assert sync.SyncStore.for_data_dir(data, out).runs(spark).count() == 2
+
+
 def test_synthetic_ledger_is_seeded_and_shaped(spark, sf001):
     a = synthetic.synthetic_transactions(spark, sf001, n=100_000)
     b = synthetic.synthetic_transactions(spark, sf001, n=100_000)
