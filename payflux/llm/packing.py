@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from payflux.llm.staging import staged, with_total_before
 
+#: A comma or full stop before a space that does not follow a letter or digit.
+_AFTER_MARK = re.compile(r"[.,] (?<![^\W_][.,] )")
+
 #: Ends every document.
 END_ID = 1
-#: A tokenizer's cache is emptied when it holds so many words.
-CACHE_WORDS = 800_000
+#: Words cached per generation; the last two are kept.
+CACHE_WORDS = 500_000
 
 _TOKENS = "doc_id long, source string, n_tokens long, ids binary"
 
@@ -46,6 +49,7 @@ class WordTokenizer:
         for token, i in self.tokenizer.get_vocab().items():
             self.ends_word[i] = token.endswith("</w>")
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -62,27 +66,38 @@ class WordTokenizer:
             else:  # a letter that the tokenizer rewrites into several
                 self.cache.update((w, self._ids(w).tobytes()) for w in part)
 
+    def _recall(self, words: set[str]) -> set[str]:
+        """Take words over from the older generation; returns the others."""
+        known = [w for w in words if w in self.older]
+        self.cache.update(zip(known, map(self.older.__getitem__, known)))
+        return words.difference(known)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = []
+        for text in texts:
+            text = text.replace("\n", " ")
+            if not _AFTER_MARK.search(text):  # then the mark is a token of its own
+                text = text.replace(", ", " , ").replace(". ", " . ")
+            split.append(text.split(" "))
         if len(self.cache) > CACHE_WORDS:
-            self.cache.clear()
+            self.cache, self.older = {}, self.cache
         new = set().union(*split).difference(self.cache)
+        new = self._recall(new)
         cut = {}
         for word in new:
             letters = word.rstrip(".,;:!?|#*$%&")
             if letters.isalpha():
                 cut[word] = letters, word[len(letters):]
         cores = {letters for letters, _ in cut.values()}.difference(self.cache)
-        self._learn(list(cores))
+        self._learn(list(self._recall(cores)))
         tails = {tail: self._ids(tail).tobytes() for tail in {t for _, t in cut.values()}}
         get = self.cache.__getitem__
-        for word in new:
-            if word in cut:
-                letters, tail = cut[word]
+        for word, (letters, tail) in cut.items():
+            if tail:
                 self.cache[word] = get(letters) + tails[tail]
-            else:
-                self.cache[word] = self._ids(word).tobytes()
+        for word in new.difference(cut):
+            self.cache[word] = self._ids(word).tobytes()
         return [b"".join(map(get, words)) for words in split]
 
 
