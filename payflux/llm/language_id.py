@@ -95,7 +95,7 @@ def fit(counts: np.ndarray, languages: np.ndarray, clusters: int = 4,
     return Centroids(idf, np.vstack(vectors), names, np.array(accepts)) if names else model
 
 
-def identified(docs: DataFrame, labelled: DataFrame, per_language: int = 2000) -> DataFrame:
+def identified(docs: DataFrame, labelled: DataFrame, per_language: int = 1000) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` of every document.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; about ``per_language``

@@ -57,7 +57,7 @@ def sampled_by_hash(df: DataFrame, key: str, rows: int, groups: Sequence[str] =
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     if not groups:
         return df.filter(draw * df.count() < rows)
-    counts = df.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]) \
-        .agg(F.count(F.lit(1)).alias("_rows"))
+    counts = staged(df.groupBy(*[F.col(g).alias(f"_{g}") for g in groups])
+                    .agg(F.count(F.lit(1)).alias("_rows")), "group-sizes")
     same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups])
     return df.join(counts, same).filter(draw * F.col("_rows") < rows).select(*df.columns)

@@ -97,7 +97,8 @@ def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
                         [{"start": a, "stop": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
+    # Marked so that a later filter on the result doesn't evaluate the cut twice.
     joined = docs.join(repeats, F.col("doc_id") == F.col("__of"), "left") \
-        .withColumn("__cut", cut("text", "__repeats"))
+        .withColumn("__cut", cut.asNondeterministic()("text", "__repeats"))
     return joined.select(*[F.col("__cut.text").alias(c) if c == "text" else F.col(c)
                            for c in docs.columns if c != "removed"], F.col("__cut.removed").alias("removed"))
