@@ -78,7 +78,9 @@ def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     first = found.filter(~F.col("again")).groupBy(F.col("digest").alias("same")) \
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
         .filter(F.col("last") > F.col("first"))
-    later = found.join(first, F.col("digest") == F.col("same"), "left") \
+    # Repeats within a document are settled; a key of their own spreads them.
+    key = F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("digest"))
+    later = found.join(first, key == F.col("same"), "left") \
         .filter(F.col("again") | (F.col("doc_id") > F.col("first")))
     repeats = later.groupBy(F.col("doc_id").alias("__of")) \
         .agg(F.collect_set(F.struct("start", "stop", "words")).alias("__repeats"))
