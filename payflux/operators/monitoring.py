@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payflux.functions.numeric import round_ratio
+from payflux.functions.numeric import micros_to_seconds, round_ratio
 
 FAILED_QUERY_TYPES = ("ExceptionWhileProcessing", "ExceptionBeforeStart")
 
@@ -189,3 +189,45 @@ def recent_query_failures(qlog: DataFrame, limit: int = 20) -> DataFrame:
     return (qlog.filter(F.col("type").isin(*FAILED_QUERY_TYPES))
             .select("event_time", "type", "query_kind", "query", "exception")
             .orderBy(F.col("event_time").desc(), "query").limit(limit))
+
+
+def sync_outages(runs: DataFrame, payments: DataFrame, as_of: dt.datetime, limit_s: float = 300,
+                 pipeline: str = "ts_to_ch") -> DataFrame:
+    """Stretches of more than ``limit_s`` seconds without a successful run.
+
+    ``payments`` (``id``, ``created_at``, ``amount``) may repeat rows; those
+    inside an outage are found by the hours it spans, then counted once.
+    """
+    runs = runs.filter(F.col("pipeline") == pipeline)
+    ends = runs.filter((F.col("status") == "ok") & (F.col("finished_at") <= F.lit(as_of))) \
+        .select(F.col("finished_at").alias("down_from")).distinct()
+    # One row per run of a single job, so one ordered pass is small.
+    ends = ends.withColumn("up_at", F.lead("down_from").over(Window.orderBy("down_from")))
+    until = F.coalesce("up_at", F.lit(as_of))
+    micros = F.unix_micros(until) - F.unix_micros("down_from")
+    outages = ends.select("down_from", "up_at", until.alias("until"),
+                          micros_to_seconds(micros).alias("duration_s")) \
+        .filter(F.col("duration_s") > F.lit(limit_s))
+
+    def by_hour(extra: str) -> DataFrame:
+        hours = F.sequence(F.date_trunc("hour", "down_from"), F.date_trunc("hour", "until"),
+                           F.expr("INTERVAL 1 HOUR"))
+        return outages.select(F.col("down_from").alias(extra), "until",
+                              F.explode(hours).alias("in_hour"))
+
+    errors = runs.filter(F.col("status") == "error").select("finished_at")
+    failed = errors.join(by_hour("failed_from"), (F.date_trunc("hour", "finished_at") == F.col("in_hour"))
+                         & F.col("finished_at").between(F.col("failed_from"), F.col("until"))) \
+        .groupBy("failed_from").agg(F.count(F.lit(1)).alias("failed_runs"))
+    missed = payments.join(by_hour("missed_from"), (F.date_trunc("hour", "created_at") == F.col("in_hour"))
+                           & (F.col("created_at") >= F.col("missed_from"))
+                           & (F.col("created_at") < F.col("until"))) \
+        .select("missed_from", "id", "created_at", "amount").distinct() \
+        .groupBy("missed_from").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+    return outages.join(failed, F.col("down_from") == F.col("failed_from"), "left") \
+        .join(missed, F.col("down_from") == F.col("missed_from"), "left") \
+        .select("down_from", "up_at", "duration_s",
+                F.coalesce("failed_runs", F.lit(0)).cast("bigint").alias("failed_runs"),
+                F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+                F.coalesce("amount", F.lit(0)).cast("decimal(28,2)").alias("amount")) \
+        .orderBy("down_from")

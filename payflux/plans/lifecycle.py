@@ -18,14 +18,14 @@ from payflux.operators import rollups
 from payflux.operators.ledger import ledger_rows
 from payflux.operators.loads import table_digest
 from payflux.plans.common import as_of_or_default, load
-from payflux.plans.loads import LEDGER_SORT, read_ledger_table, store_copy, store_ledger
+from payflux.plans.loads import LEDGER_SORT, read_ledger_table, store_ledger, store_versions
 from payflux.plans.rollups import (
     DAILY_COLUMNS, HOURLY_COLUMNS, store_settlement_daily, store_volume_hourly,
 )
 from payflux.session import new_work_dir, prepare
 from payflux.sources.schemas import ALL_TABLES, VERSION_COLUMNS
-from payflux.sources.storage import partition_path, remove_tree, tree_size
-from payflux.sources.writers import rewrite_partitions, write_partitioned
+from payflux.sources.storage import partition_path, remove_tree
+from payflux.sources.writers import rewrite_partitions, write_new, write_partitioned
 
 
 class RefreshRefused(ValueError):
@@ -38,13 +38,15 @@ def _stored_ledger(spark, data_dir, out):
 
 
 def refresh_hourly(spark: SparkSession, ledger: DataFrame, rollup_path: str, lo, hi,
-                   staging: str) -> DataFrame:
+                   staging: str, oldest: dt.datetime | None = None) -> DataFrame:
     """Recompute the hourly buckets in ``[lo, hi)`` of a stored rollup.
 
     The day partitions holding those buckets are rewritten with their other
-    buckets unchanged; buckets that became empty disappear.
+    buckets unchanged; buckets that became empty disappear. ``oldest`` is
+    when retained raw data starts, by default the ledger's first row.
     """
-    oldest = ledger.agg(F.min("created_at")).first()[0]
+    if oldest is None:
+        oldest = ledger.agg(F.min("created_at")).first()[0]
     if oldest is not None and lo < oldest.replace(hour=0, minute=0, second=0, microsecond=0):
         raise RefreshRefused(f"refresh from {lo} reaches before retained raw data ({oldest})")
     fresh = rollups.volume_hourly(ledger.filter(ops.in_range("created_at", lo, hi)))
@@ -60,9 +62,10 @@ def refresh_hourly(spark: SparkSession, ledger: DataFrame, rollup_path: str, lo,
 
 
 def refresh_daily(spark: SparkSession, ledger: DataFrame, rollup_path: str, lo, hi,
-                  staging: str) -> DataFrame:
+                  staging: str, oldest: dt.datetime | None = None) -> DataFrame:
     """Recompute the UTC days in ``[lo, hi)`` of a stored daily rollup."""
-    oldest = ledger.agg(F.min("created_at")).first()[0]
+    if oldest is None:
+        oldest = ledger.agg(F.min("created_at")).first()[0]
     if oldest is not None and lo < oldest.replace(hour=0, minute=0, second=0, microsecond=0):
         raise RefreshRefused(f"refresh from {lo} reaches before retained raw data ({oldest})")
     fresh = rollups.settlement_daily(ledger.filter(ops.in_range("created_at", lo, hi)))
@@ -133,35 +136,58 @@ def retention_apply(spark: SparkSession, data_dir: str, as_of=None, keep_days: i
     return plan.orderBy("day")
 
 
-def partition_compaction(spark: SparkSession, data_dir: str, as_of=None,
-                         older_than_days: int = 7, out: str | None = None) -> DataFrame:
-    """Compact cold month partitions of the analytical copy, newest first.
+def compact_copy(spark: SparkSession, table: str, cutoff: dt.datetime, staging: str) -> list[int]:
+    """Compact the months of a stored copy that hold rows older than ``cutoff``.
 
-    Each month holding rows older than the cutoff is rewritten on its own:
-    superseded versions of cold rows are removed, recent rows are kept, and
-    rows are ordered by (type, source_institution). Sizes before and after
-    are recorded in ``compaction_report``.
+    Each such month is rewritten on its own, newest first: superseded versions
+    of cold rows are removed, recent rows are kept, and rows are ordered by
+    (type, source_institution). Returns the months rewritten.
     """
-    prepare(spark)
-    out = out or new_work_dir(spark, "compaction")
-    store_copy(load(spark, data_dir, "transaction_versions"), out)
-    table = f"{out}/copy"
-    cutoff = as_of_or_default(as_of) - dt.timedelta(days=older_than_days)
-    copy = spark.read.parquet(table)
-    cold_months = [r.month for r in copy.filter(F.col("created_at") < F.lit(cutoff))
+    cold_months = [r.month for r in spark.read.parquet(table)
+                   .filter(F.col("created_at") < F.lit(cutoff))
                    .select("month").distinct().orderBy(F.col("month").desc()).collect()]
-    report = []
     for month in cold_months:
-        path = partition_path(table, "month", month)
-        size_before = tree_size(spark, path)
         rows = spark.read.parquet(table).filter(F.col("month") == month).select(*VERSION_COLUMNS)
         new = ops.compact_versions(rows, cutoff).withColumn("month", F.lit(month))
-        rewrite_partitions(new, table, "month", [month], f"{out}/staging-{month}",
+        rewrite_partitions(new, table, "month", [month], f"{staging}-{month}",
                            ["type", "source_institution"])
-        report.append((int(month), size_before, tree_size(spark, path)))
-    spark.createDataFrame(report, "month int, bytes_before bigint, bytes_after bigint") \
-        .write.mode("overwrite").parquet(f"{out}/compaction_report")
-    return spark.read.parquet(table).select(*VERSION_COLUMNS)
+    return cold_months
+
+
+def compaction_report(spark: SparkSession, data_dir: str, as_of=None, older_than_days: int = 7,
+                      out: str | None = None) -> DataFrame:
+    """Compact the analytical copy; rows and bytes of every month before and after.
+
+    The compacted copy is left in ``copy`` and the report in
+    ``compaction_report`` below ``out``.
+    """
+    prepare(spark)
+    out = out or new_work_dir(spark, "compaction")
+    store_versions(load(spark, data_dir, "transaction_versions"), out)
+    table = f"{out}/copy"
+    cutoff = as_of_or_default(as_of) - dt.timedelta(days=older_than_days)
+
+    def sizes(suffix: str) -> DataFrame:
+        stats = stored_partition_stats(spark, table, "month", "copy")
+        return stats.select(F.col("partition").cast("int").alias("month"),
+                            F.col("rows").alias(f"rows_{suffix}"),
+                            F.col("bytes").alias(f"bytes_{suffix}"))
+
+    before = write_new(sizes("before"), f"{out}/sizes_before")
+    cold_months = compact_copy(spark, table, cutoff, f"{out}/staging")
+    report = before.join(sizes("after"), "month").select(
+        "month", F.col("month").isin(*cold_months).alias("rewritten"), "rows_before", "rows_after",
+        "bytes_before", "bytes_after")
+    return write_new(report, f"{out}/compaction_report")
+
+
+def partition_compaction(spark: SparkSession, data_dir: str, as_of=None,
+                         older_than_days: int = 7, out: str | None = None) -> DataFrame:
+    """The analytical copy after compacting its cold months (see :func:`compact_copy`)."""
+    prepare(spark)
+    out = out or new_work_dir(spark, "compaction")
+    compaction_report(spark, data_dir, as_of, older_than_days, out)
+    return spark.read.parquet(f"{out}/copy").select(*VERSION_COLUMNS)
 
 
 def _delete_from_ledger(spark, out, predicate) -> DataFrame:
@@ -289,7 +315,7 @@ def partition_stats(spark: SparkSession, data_dir: str, out: str | None = None)
     prepare(spark)
     out = out or new_work_dir(spark, "partition_stats")
     store_ledger(load(spark, data_dir, "ledger_transactions"), out)
-    store_copy(load(spark, data_dir, "transaction_versions"), out)
+    store_versions(load(spark, data_dir, "transaction_versions"), out)
     ledger = stored_partition_stats(spark, f"{out}/ledger", "day", "ledger", "date")
     copy = stored_partition_stats(spark, f"{out}/copy", "month", "copy")
     return ledger.unionByName(copy).orderBy("table_name", "partition")
@@ -313,4 +339,3 @@ def stored_partition_counts(spark: SparkSession, data_dir: str,
     partition_compaction(spark, data_dir, out=f"{out}/compacted")
     after = stored_partition_stats(spark, f"{out}/compacted/copy", "month", "copy_compacted")
     return partition_counts(stats.unionByName(after))
-

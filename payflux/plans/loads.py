@@ -85,9 +85,14 @@ def store_states(current: DataFrame, out: str) -> None:
                       ["day"], ["type", "status"])
 
 
+def store_versions(versions: DataFrame, out: str) -> None:
+    """Store delivered versions by month."""
+    replace_table(ops.versions_with_month(versions), f"{out}/copy", ["month"], LEDGER_SORT)
+
+
 def store_copy(versions: DataFrame, out: str) -> None:
     """Store delivered versions by month and rebuild the states of loaded days."""
-    replace_table(ops.versions_with_month(versions), f"{out}/copy", ["month"], LEDGER_SORT)
+    store_versions(versions, out)
     spark = versions.sparkSession
     stored = spark.read.parquet(f"{out}/copy").select(*VERSION_COLUMNS)
     store_states(current_copy(stored, ["amount", "status", "settled_at"]), out)

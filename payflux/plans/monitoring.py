@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payflux.functions.columns import is_ledger_row
 from payflux.operators import monitoring as ops
 from payflux.plans.common import as_of_or_default, ledger, load
 
@@ -61,3 +62,11 @@ def slowest_queries(spark: SparkSession, data_dir: str, limit: int = 15) -> Data
 def recent_query_failures(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The most recent failed queries with their error text."""
     return ops.recent_query_failures(load(spark, data_dir, "query_log"), limit)
+
+
+def sync_outages(spark: SparkSession, data_dir: str, as_of=None, limit_s: float = 300) -> DataFrame:
+    """When the sync delivered nothing, and the payments the copy went without."""
+    payments = load(spark, data_dir, "ledger_transactions").filter(is_ledger_row()) \
+        .select("id", "created_at", "amount")
+    return ops.sync_outages(load(spark, data_dir, "sync_runs"), payments,
+                            as_of_or_default(as_of), limit_s)

@@ -61,6 +61,12 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
+def write_new(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a path that does not exist yet and return it read back."""
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a written table and project it to ``columns``."""
     return spark.read.parquet(path).select(*columns)
