@@ -13,12 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payflux.functions.columns import row_digest
+from payflux.operators import erasure
 from payflux.operators import privacy as ops
+from payflux.operators.sync import distinct_source_rows
 from payflux.plans.common import load
 from payflux.plans.loads import LEDGER_SORT, read_ledger_table, store_ledger
 from payflux.session import new_work_dir, prepare
-from payflux.sources.schemas import LEDGER_COLUMNS
-from payflux.sources.writers import replace_table, rewrite_partitions
+from payflux.sources.schemas import ANONYMIZED, LEDGER_COLUMNS
+from payflux.sources.writers import replace_table, rewrite_partitions, write_new, write_partitioned
 
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +110,45 @@ def metadata_scrub(spark: SparkSession, data_dir: str, documents=None,
         documents = pending_requests(spark, data_dir)
     return scrub(spark, f"{out}/ledger", load(spark, data_dir, "accounts"),
                  as_requests(spark, documents), keys, out)
+
+
+def erase_batch(requests: DataFrame, accounts: DataFrame, users: DataFrame, ledger: DataFrame,
+                out: str) -> DataFrame:
+    """Work off the pending ``requests``; returns an audit line for each.
+
+    The inputs stay as they are. Below ``out`` are the tables to use from now
+    on: ``accounts``, ``users``, ``erasure_requests`` and, in ``ledger_days``,
+    the whole new content of each ledger day that held personal data; and the
+    ``audit`` lines.
+    """
+    pending = requests.filter("status = 'pending'")
+    account_hits = write_new(erasure.holders(accounts, pending, "holder_document"),
+                             f"{out}/matches/accounts")
+    user_hits = write_new(erasure.holders(users, pending, "document"), f"{out}/matches/users")
+    rows = distinct_source_rows(ledger).withColumns({
+        "row": F.struct("id", "created_at", row_digest(LEDGER_COLUMNS)[0].alias("digest")),
+        "day": F.to_date("created_at")})
+    payment_hits = write_new(erasure.payments_about(rows, account_hits, pending),
+                             f"{out}/matches/payments")
+
+    write_new(erasure.masked(accounts, account_hits, ["holder_document", "holder_name"]),
+              f"{out}/accounts")
+    write_new(erasure.masked(users, user_hits, ["document", "full_name"]), f"{out}/users")
+    touched = payment_hits.withColumn("day", F.to_date("row.created_at"))
+    write_partitioned(erasure.scrubbed_days(rows, touched), f"{out}/ledger_days", ["day"], LEDGER_SORT)
+    audit = write_new(erasure.audit_lines(pending, {
+        "accounts_masked": account_hits, "users_masked": user_hits,
+        "payments_scrubbed": payment_hits}), f"{out}/audit")
+    handled = F.col("status") == "pending"
+    write_new(requests.withColumns({
+        "document": F.when(handled, ANONYMIZED).otherwise(F.col("document")),
+        "completed_at": F.when(handled, F.current_timestamp()).otherwise(F.col("completed_at")),
+        "status": F.when(handled, "done").otherwise(F.col("status"))}), f"{out}/erasure_requests")
+    return audit
+
+
+def erasure_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Erase the subjects of all pending requests from accounts, users and payments."""
+    tables = [load(spark, data_dir, t)
+              for t in ("erasure_requests", "accounts", "users", "ledger_transactions")]
+    return erase_batch(*tables, out or new_work_dir(spark, "erasure_batch"))
