@@ -11,7 +11,7 @@ from payflux.functions.columns import latency_micros
 from payflux.functions.numeric import round_ratio, unscaled
 from payflux.operators.dimensions import side_by_side
 from payflux.operators.ledger_reports import reconciliation_events
-from payflux.operators.quantiles import exact_percentiles
+from payflux.operators.quantiles import frequencies, percentiles_of
 
 _D0 = "decimal(38,0)"
 
@@ -35,22 +35,20 @@ def volume_by_hour(ledger: DataFrame) -> DataFrame:
 
 def amount_stats(ledger: DataFrame) -> DataFrame:
     """Count, min, exact median, mean, exact p95 and max of ``amount``."""
-    base = ledger.agg(F.count(F.lit(1)).alias("n"), F.min("amount").alias("min_amount"),
-                      F.max("amount").alias("max_amount"), F.sum("amount").alias("_sum"))
-    pct = exact_percentiles(ledger.select(unscaled(F.col("amount")).alias("_c")), "_c", [],
-                            [0.5, 0.95], ["_median", "_p95"])
+    seen = frequencies(ledger.select(unscaled(F.col("amount")).alias("_cents")), "_cents")
+    base = seen.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n"), F.min("_v").alias("_min"),
+                    F.max("_v").alias("_max"), F.sum(F.col("_v") * F.col("_c")).alias("_sum"))
+    out = side_by_side(base, percentiles_of(seen, [], [0.5, 0.95], ["_median", "_p95"]))
 
-    def cents(c):
-        return round_ratio(unscaled(F.col(c), 6), F.lit(10 ** 8), 2, "half_up")
+    def money(c, digits=0):
+        exact = round_ratio(unscaled(F.col(c), digits), F.lit(10 ** (digits + 2)), 2, "half_up")
+        return exact.cast("decimal(18,2)")
 
-    out = side_by_side(base, pct)
     return out.select(
-        "n", "min_amount",
-        cents("_median").cast("decimal(18,2)").alias("median"),
-        round_ratio(unscaled(F.col("_sum")), F.col("n").cast(_D0) * 100, 2, "half_up")
+        "n", money("_min").alias("min_amount"), money("_median", 6).alias("median"),
+        round_ratio(F.col("_sum"), F.col("n").cast(_D0) * 100, 2, "half_up")
         .cast("decimal(22,2)").alias("avg_amount"),
-        cents("_p95").cast("decimal(18,2)").alias("p95"),
-        "max_amount")
+        money("_p95", 6).alias("p95"), money("_max").alias("max_amount"))
 
 
 def latency_by_type(ledger: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ or a global percentile would land in a single task. This operator selects
 the ranks it needs in two bounded passes instead:
 
 1. collapse rows to ``(group, value, frequency)`` with a partial aggregate;
-2. cut each group's value range into ``buckets`` equal-width buckets and
-   count per bucket, a table of at most ``buckets`` rows per group whose
-   running counts locate the bucket that holds each wanted rank;
-3. rank values only inside the located buckets (each bucket spans a
-   bounded slice of the value domain) and read the two neighbours of each
-   position ``p * (n - 1)``; interpolate exactly in decimal.
+2. put values into buckets on a logarithmic scale and count per bucket; the
+   running counts locate the bucket that holds each wanted rank. A bucket
+   spans a fixed share of its values' magnitude, so one extreme value does
+   not widen those where most values lie;
+3. rank values only inside the located buckets and read the two neighbours
+   of each position ``p * (n - 1)``; interpolate exactly in decimal.
 
 The result equals the textbook definition (linear interpolation between
 the values at 0-based ranks ``floor(p*(n-1))`` and the next one).
@@ -22,57 +22,65 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payflux.operators.dimensions import broadcast_if_small
 
 _D0 = "decimal(38,0)"
+#: Buckets between a value and its double.
+BUCKETS_PER_DOUBLING = 4096
+
+
+def frequencies(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """``groups``, each distinct ``value`` as ``_v`` (NULL included) and its rows ``_c``.
+
+    Checkpointed in the session's shared folder: counts, sums, extremes and
+    percentiles can all be taken from it without reading ``df`` again.
+    """
+    return (df.groupBy(*groups, F.col(value).cast(_D0).alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True))
 
 
 def exact_percentiles(df: DataFrame, value: str, groups: Sequence[str],
-                      probs: Sequence[float], names: Sequence[str],
-                      buckets: int = 1 << 15, scale: int = 6) -> DataFrame:
+                      probs: Sequence[float], names: Sequence[str], scale: int = 6) -> DataFrame:
     """Per group, exact interpolated percentiles of an integral ``value``.
 
     ``value`` must be integral (long or decimal with scale 0); callers
     scale decimals and times to integers first. Returns ``groups`` plus one
-    ``decimal(38, scale)`` column per name in ``names`` (NULL-free groups
-    only; groups whose values are all NULL are absent).
+    ``decimal(38, scale)`` column per name in ``names``; groups whose values
+    are all NULL are absent.
     """
+    return percentiles_of(frequencies(df, value, groups), groups, probs, names, scale)
+
+
+def log_bucket(value: Column) -> Column:
+    """Bucket of an integer: values within about 0.02 % of each other share one."""
+    size = F.floor(F.log2(F.abs(value).cast("double") + 1) * BUCKETS_PER_DOUBLING)
+    return F.when(value < 0, -size - 1).otherwise(size).cast("long")
+
+
+def percentiles_of(vals: DataFrame, groups: Sequence[str], probs: Sequence[float],
+                   names: Sequence[str], scale: int = 6) -> DataFrame:
+    """:func:`exact_percentiles` from a table made by :func:`frequencies`."""
     g = list(groups)
+    vals = vals.where(F.col("_v").isNotNull())
     if not g:
         # One global group: a constant key keeps every step an equi-join.
-        df = df.withColumn("_all", F.lit(0))
+        vals = vals.withColumn("_all", F.lit(0))
         g = ["_all"]
     keys = [F.col(c) for c in g]
-    v = F.col(value).cast(_D0)
-    vals = (df.where(F.col(value).isNotNull())
-            .groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    # The frequency table is read three times below; checkpointing it (to the
-    # session's shared checkpoint folder) computes it once and cuts lineage.
-    vals = vals.checkpoint(eager=True)
-
-    stats = vals.groupBy(*keys).agg(
-        F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    stats = stats.withColumn(
-        "_w", F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(buckets)),
-                         F.lit(1)).cast(_D0))
     # One size check on the per-group table; everything derived from it
     # below has at most 2 * len(probs) rows per group, so the same bound holds.
-    stats_b = broadcast_if_small(stats)
-    small = stats_b is not stats
+    stats = vals.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    small = broadcast_if_small(stats) is not stats
 
     def dim(frame):
         return F.broadcast(frame) if small else frame
 
-    def bucket_of(frame):
-        return F.floor((frame["_v"] - frame["_lo"]) / frame["_w"]).cast("long")
-
-    with_b = vals.join(stats_b.select(*g, "_lo", "_w"), g, "inner")
-    with_b = with_b.withColumn("_b", bucket_of(with_b)).drop("_lo", "_w")
+    with_b = vals.withColumn("_b", log_bucket(F.col("_v")))
 
-    # Pass 2: running counts over buckets (at most `buckets` rows per group).
+    # Pass 2: running counts over buckets, whose number per group is bounded.
     per_bucket = with_b.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     per_bucket = (per_bucket.withColumn("_bhi", F.sum("_bc").over(wb))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from payflux.functions.numeric import round_ratio
 from payflux.operators import copy_reports, ledger_reports, monitoring, rollups, timeseries
 from payflux.operators.ledger import current_copy, ledger_rows
-from payflux.operators.quantiles import exact_percentiles
+from payflux.operators.quantiles import exact_percentiles, log_bucket
 from payflux.operators.sync import route
 from payflux.sources.schemas import SCHEMAS
 
@@ -183,7 +183,7 @@ def test_exact_percentiles_match_numpy(spark, seed):
                                "g string, v long")
     got = {r.g: (float(r.p50), float(r.p95), float(r.p99))
            for r in exact_percentiles(df, "v", ["g"], [0.5, 0.95, 0.99],
-                                      ["p50", "p95", "p99"], buckets=64).collect()}
+                                      ["p50", "p95", "p99"]).collect()}
     for g in set(groups.tolist()):
         vs = values[groups == g]
         want = np.quantile(vs, [0.5, 0.95, 0.99], method="linear")
@@ -192,6 +192,15 @@ def test_exact_percentiles_match_numpy(spark, seed):
     assert float(glob) == pytest.approx(float(np.quantile(values, 0.95)), abs=1e-6)
 
 
+def test_extreme_values_leave_percentile_buckets_small(spark):
+    values = [*np.random.default_rng(5).integers(1, 10_000_000, 5000).tolist(), 10 ** 17, -10 ** 17]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    largest = df.groupBy(log_bucket(F.col("v"))).count().agg(F.max("count")).first()[0]
+    assert largest <= 10
+    got = exact_percentiles(df, "v", [], [0.0, 0.5, 1.0], ["low", "mid", "high"]).first()
+    assert [float(x) for x in got] == [-1e17, float(np.quantile(values, 0.5)), 1e17]
+
+
 def test_amount_sketch_within_rank_error(spark):
     rnd = np.random.default_rng(3)
     amounts = np.round(np.exp(rnd.normal(4.2, 1.0, 20000)), 2)
