@@ -4,6 +4,9 @@
 and the data folder for its other tables. All but the last return the columns
 of ``documents``. Every result is written to the shared folder and read back,
 so a lost executor repeats one stage at most.
+
+Documents are told apart by ``doc_id``. One without an id can be neither
+labelled nor traced, and leaves with the first stage.
 """
 
 from __future__ import annotations
@@ -28,9 +31,13 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every near-duplicate class."""
-    classes = ngram_join.near_duplicates(docs)
-    return _with_ids_in(docs, classes.filter("doc_id = class_id").select("doc_id"))
+    """The first document of every near-duplicate class; of repeated rows, one stays."""
+    first = ngram_join.near_duplicates(docs).filter("doc_id = class_id")
+    first = staged(first.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "first-of-class")
+    # Written apart, so that whole documents are compared only where an id repeats.
+    repeated = staged(first.filter("rows > 1").select("doc_id"), "repeated-ids")
+    once = _with_ids_in(docs, first.filter("rows = 1").select("doc_id"))
+    return once.union(_with_ids_in(docs, repeated).distinct())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

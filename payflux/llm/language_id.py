@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payflux.llm.staging import sampled_by_hash
+from payflux.llm.staging import map_texts, sampled_by_hash
 
 SIZE = 2048
 BLOCK = 1 << 20
@@ -131,5 +131,4 @@ def identified(docs: DataFrame, labelled: DataFrame, per_language: int = 1000) -
                     out.iloc[has, 3] = score < model.accepts[best]
                 yield out
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        predict, "doc_id long, lang_pred string, score double, rejected boolean")
+    return map_texts(docs, predict, "lang_pred string, score double, rejected boolean")

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payflux.llm.graph import components
-from payflux.llm.staging import staged
+from payflux.llm.staging import map_texts, staged
 from payflux.llm.tokens import mixed, ngram_set
 
 #: A tile compares about so many documents and n-grams of each of two blocks.
 BLOCK_DOCS, BLOCK_GRAMS = 512, 1 << 18
 
-_SIGNED = "doc_id long, n_grams long, key_a long, key_b long, bands array<long>"
+_SIGNED = "n_grams long, key_a long, key_b long, bands array<long>"
 _TILE = "doc_id long, links long, root long"
 
 
@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8,
     """
     bands, rows = bands_for(threshold, recall)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = staged(texts.mapInPandas(_signer(ngram, bands, rows), _SIGNED), "signatures")
+    signed = staged(map_texts(docs, _signer(ngram, bands, rows), _SIGNED), "signatures")
     keys = ["key_a", "key_b", "n_grams"]
     sets = signed.filter("n_grams > 0 and doc_id is not null").groupBy(*keys) \
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"),

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payflux.llm.staging import staged, with_total_before
+from payflux.llm.staging import map_texts, staged, with_total_before
 
 #: A comma or full stop before a space that does not follow a letter or digit.
 _AFTER_MARK = re.compile(r"[.,] (?<![^\W_][.,] )")
@@ -29,7 +29,7 @@ END_ID = 1
 #: Words cached per generation; the last two are kept.
 CACHE_WORDS = 500_000
 
-_TOKENS = "doc_id long, source string, n_tokens long, ids binary"
+_TOKENS = "row long, source string, n_tokens long, ids binary"
 
 
 class WordTokenizer:
@@ -114,8 +114,8 @@ def _tokenized(path: str) -> Callable:
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at:at + 500]
                 ids = [x + end for x in _loaded[path].encode([t or "" for t in rows["text"]])]
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "source": rows["source"],
-                                    "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+                yield pd.DataFrame({"row": rows["row"], "doc_id": rows["doc_id"],
+                                    "source": rows["source"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
     return run
 
 
@@ -129,20 +129,21 @@ def packed(docs: DataFrame, tokenizer: str | None = None, window: int = 2048,
     ``start`` and ``length`` in its document's ids, ``sequence_id`` and
     ``offset`` where it lies, its ``ids`` (little-endian, 32 bits each), and
     the document's length ``doc_tokens``. All sequences but the last are full.
-    Null and empty texts have only the end id. Ids must be unique: they join
-    the pieces to their tokens. Sources keep their share of all tokens.
+    Null and empty texts have only the end id. Repeated rows, and rows with a
+    null id, are each packed. Sources keep their share of all tokens.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                                F.col("source").cast("string").alias("source"))
-                    .mapInPandas(_tokenized(path), _TOKENS), "tokens")
-    lengths = tokens.select("doc_id", "source", "n_tokens")
+    # Rows are numbered once, in the written table, so ids need not be unique.
+    tokens = staged(map_texts(docs, _tokenized(path), _TOKENS,
+                              F.monotonically_increasing_id().alias("row"),
+                              F.col("source").cast("string").alias("source")), "tokens")
+    lengths = tokens.select("row", "source", "n_tokens")
     shares = lengths.groupBy(F.col("source").alias("of")).agg(F.sum("n_tokens").alias("queued"))
     total = shares.agg(F.sum("queued")).first()[0] or 0
     grants = staged(shares.withColumn("grant", F.col("queued") * (window / max(1, total))), "grants")
 
     queued = with_total_before(
-        lengths, ["source"], F.pmod(F.xxhash64("doc_id"), F.lit(buckets)), ["doc_id"],
+        lengths, ["source"], F.pmod(F.xxhash64("row"), F.lit(buckets)), ["row"],
         F.col("n_tokens"), "before")
     packets = queued.join(grants, F.col("source").eqNullSafe(F.col("of"))).withColumn(
         "start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1,
@@ -151,7 +152,7 @@ def packed(docs: DataFrame, tokenizer: str | None = None, window: int = 2048,
         "length", F.least(F.lit(packet_tokens), F.col("n_tokens") - F.col("start"))) \
         .withColumn("sent", F.col("before") + F.col("start") + F.col("length"))
     packets = packets.withColumn("round", F.ceil(F.col("sent") / F.col("grant"))) \
-        .select("doc_id", "source", "start", "length", "sent", "round")
+        .select("row", "source", "start", "length", "sent", "round")
 
     rounds = total // window + 2
     laid = with_total_before(packets, [], F.floor(F.col("round") * buckets / rounds),
@@ -160,13 +161,13 @@ def packed(docs: DataFrame, tokenizer: str | None = None, window: int = 2048,
     room = F.lit(window) - F.col("at") % window
     first = F.struct(F.lit(0).cast("long").alias("skip"), F.least("length", room).alias("length"))
     rest = F.struct(room.alias("skip"), (F.col("length") - room).alias("length"))
-    pieces = laid.select("doc_id", "start", "at", F.explode(
+    pieces = laid.select("row", "start", "at", F.explode(
         F.when(F.col("length") > room, F.array(first, rest)).otherwise(F.array(first))).alias("p"))
     pieces = pieces.select(
-        F.col("doc_id").alias("of"), (F.col("start") + F.col("p.skip")).alias("start"),
+        F.col("row").alias("of"), (F.col("start") + F.col("p.skip")).alias("start"),
         F.col("p.length").alias("length"), (F.col("at") + F.col("p.skip")).alias("at"))
     cut = F.expr("substring(ids, cast(4 * start + 1 as int), cast(4 * length as int))")
-    return pieces.join(tokens, F.col("of").eqNullSafe(F.col("doc_id"))).select(
+    return pieces.join(tokens, F.col("of") == F.col("row")).select(
         "doc_id", "source", "start", "length", F.floor(F.col("at") / window).alias("sequence_id"),
         (F.col("at") % window).alias("offset"), F.col("n_tokens").alias("doc_tokens"),
         cut.alias("ids"))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payflux.llm.staging import sampled_by_hash, staged
+from payflux.llm.staging import map_texts, sampled_by_hash, staged
 
 FEATURES = ("log_words", "word_length", "distinct_words", "top_word", "longest_word", "capitals",
             "symbols", "exclamations", "marks", "digits", "repeated_lines", "line_words", "entropy")
@@ -163,8 +163,7 @@ def scored(docs: DataFrame, labelled: DataFrame, sample_rows: int = 50_000) -> D
     null or belong to no document are left out. Empty and null texts are
     scored like others. Repeated documents each get a row.
     """
-    rows = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                  .mapInPandas(_feature_rows, "doc_id long, features array<double>"), "features")
+    rows = staged(map_texts(docs, _feature_rows, "features array<double>"), "features")
     marked = labelled.filter(F.col("label").isNotNull()) \
         .select(F.col("doc_id").alias("of"), F.col("label").cast("int").alias("label"))
     sample = sampled_by_hash(marked, "of", sample_rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -25,6 +25,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_texts(docs: DataFrame, function: Callable, returns: str, *more: Column) -> DataFrame:
+    """``function`` applied to pandas batches of ``doc_id``, ``text`` and ``more`` columns.
+
+    It yields ``doc_id`` and the columns of ``returns``. Ids travel as text:
+    pandas turns integers with a null among them into floats, which can't
+    tell large ids apart.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text", *more)
+    return rows.mapInPandas(function, f"doc_id string, {returns}") \
+        .withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def with_total_before(df: DataFrame, groups: Sequence[str], bucket: Column,
                       order: Sequence[str], amount: Column, name: str) -> DataFrame:
     """Add the total of ``amount`` over all earlier rows of the same group.

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payflux.llm.staging import sampled_by_hash, staged
+from payflux.llm.staging import map_texts, sampled_by_hash, staged
 from payflux.llm.tokens import LETTERS, word_hashes
 
 
@@ -149,5 +149,4 @@ def graded(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000,
                     "doc_id": batch["doc_id"], "severity": chance @ np.arange(chance.shape[1]),
                     "grade": chance.argmax(1), "toxic": chance[:, 0] < 0.5})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        grade, "doc_id long, severity double, grade int, toxic boolean")
+    return map_texts(docs, grade, "severity double, grade int, toxic boolean")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from payflux.llm import (
     decontamination, graph, language_id, ngram_join, packing, quality_classifier, quality_rules,
     sharding, substring_dedup, toxicity, url_filter,
@@ -101,6 +102,18 @@ def test_packed_pieces_restore_every_document(spark, odd):
     assert at.tolist() == [0, *np.cumsum(ends["length"])[:-1]]
 
 
+def test_repeated_rows_and_rows_without_an_id_are_each_packed(spark):
+    docs = _docs(spark, [_prose(1, 300), "two", None])
+    docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    pieces = packing.packed(docs, window=256).toPandas()
+    ends = pieces.sort_values(["sequence_id", "offset"])
+    at = ends["sequence_id"] * 256 + ends["offset"]
+    assert at.tolist() == [0, *np.cumsum(ends["length"])[:-1]]
+    tokens = pieces[pieces["doc_id"] == 0]["doc_tokens"].iloc[0]
+    assert pieces.groupby("doc_id")["length"].sum()[0] == 2 * tokens
+    assert pieces["length"].sum() == sum(p * 3 for p in pieces.groupby("doc_id")["doc_tokens"].first())
+
+
 def test_packing_keeps_the_mixture_in_every_window(spark):
     docs = _docs(spark, [_prose(i, 200) for i in range(150)]).withColumn(
         "source", F.when(F.col("doc_id") < 50, "a").otherwise("b"))
@@ -199,6 +212,21 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
         assert (r.class_id, r.n_links) == (group[r.doc_id], links[r.doc_id])
 
 
+def test_of_repeated_rows_one_stays(spark):
+    docs = _docs(spark, [_prose(1, 60), _prose(2, 60), _prose(1, 60)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs), "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
+def test_large_ids_survive_beside_a_null_one(spark):
+    ids = [None, 2 ** 60 + 1, 2 ** 60 + 2]
+    docs = spark.createDataFrame([(i, "two words", "s") for i in ids],
+                                 "doc_id long, text string, source string").coalesce(1)
+    for found in (packing.packed(docs), ngram_join.near_duplicates(docs)):
+        assert {r.doc_id for r in found.collect()} == set(ids)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500)]
     got = {r.node: r.root for r in graph.components(spark.createDataFrame(links, "u long, v long")).collect()}
