@@ -1,70 +1,145 @@
-"""Removing passages that repeat, by hashing lines and sentences.
+"""Removing passages that repeat, wherever they begin and end.
 
-Lines, cut after sentence ends, are the units. The first occurrence of a unit
-(lowest ``doc_id``, then place) stays. Later ones go when they follow each
-other for at least ``min_words`` words, so a repeated passage is removed and
-a short phrase that many documents share is left alone.
+Every run of ``min_words`` words is hashed, and so is every shorter line or
+sentence. The first occurrence of each (lowest ``doc_id``, then place) stays.
+Words in later ones go when at least ``min_words`` of them follow each other,
+so a repeated passage is removed whole and a short phrase that many documents
+share is left alone.
+
+There are about as many runs as words. They travel packed, thousands to a
+row, in buckets by their hash, and are compared a bucket at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNIT_END = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
+from payflux.llm.tokens import run_hashes
+
+WORD = re.compile(r"\S+")
 
-_UNITS = "doc_id long, start int, stop int, words int, digest long, again boolean"
+#: About so many characters of text go into a bucket, and so many runs are packed at a time.
+BUCKET_CHARS, PACKED_RUNS = 8_000_000, 1_000_000
+
+_RUN = np.dtype([("digest", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("words", "<i4")])
 _CUT = "text string, removed array<struct<start: int, stop: int>>"
 
 
-def units(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """(start, stop, words, digest) of each unit, with the white space after it.
+def runs(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(digest, start, words) of all runs of ``min_words`` words, and of shorter lines and sentences.
 
-    The digest covers the lower-cased words with single spaces between them.
+    ``start`` counts words. Digests cover the lower-cased words, not the white
+    space between them.
+    """
+    lines = [line.split() for line in text.lower().split("\n")]
+    words = [w for line in lines for w in line]
+    if not words:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    coded = " ".join(words).encode("utf-8", "surrogatepass").split(b" ")
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded), np.uint64, len(coded))
+    ends = np.fromiter((w[-1] in ".!?" for w in words), bool, len(words))
+    ends[np.cumsum([len(line) for line in lines if line]) - 1] = True
+    stops = np.flatnonzero(ends) + 1
+    starts = np.concatenate(([0], stops[:-1]))
+    short = stops - starts < min_words
+    full = np.arange(max(0, len(words) - min_words + 1))
+    start = np.concatenate([full, starts[short]])
+    stop = np.concatenate([full + min_words, stops[short]])
+    return run_hashes(hashes, start, stop), start, stop - start
+
+
+def _packed(found: np.ndarray) -> bytes:
+    """Runs byte by byte, all first bytes first, with their places compressed.
+
+    The lowest byte of a digest is left out: the bucket tells most of it.
     """
-    start = 0
-    for stop in [m.end() for m in UNIT_END.finditer(text)] + [len(text)]:
-        found = text[start:stop].lower().split()
-        if found:
-            digest = xxhash.xxh3_64_intdigest(" ".join(found).encode("utf-8", "surrogatepass"))
-            yield start, stop, len(found), digest
-        start = stop
-
-
-def _unit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows: list[tuple] = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            seen: set[int] = set()
-            for start, stop, words, digest in units(text):
-                rows.append((doc_id, start, stop, words, digest - (1 << 63), digest in seen))
-                seen.add(digest)
-            if len(rows) > 200_000:
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "stop", "words", "digest", "again"])
-                rows = []
-        yield pd.DataFrame(rows, columns=["doc_id", "start", "stop", "words", "digest", "again"])
-
-
-def removed_runs(repeats: list, min_words: int) -> list[tuple[int, int]]:
-    """Spans of adjoining repeated units with at least ``min_words`` words together."""
-    runs: list[list[int]] = []
-    for start, stop, words in sorted(repeats):
-        if runs and start == runs[-1][1]:
-            runs[-1][1] = stop
-            runs[-1][2] += words
-        else:
-            runs.append([start, stop, words])
-    return [(a, b) for a, b, words in runs if words >= min_words]
+    found = found.copy()
+    for name in ("doc", "start"):
+        found[name][1:] -= found[name][:-1].copy()
+    planes = found.view(np.uint8).reshape(len(found), -1).T
+    return planes[1:8].tobytes() + zlib.compress(planes[8:].tobytes(), 1)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    out = np.zeros((size, _RUN.itemsize), np.uint8)
+    out[:, 1:8] = np.frombuffer(data, np.uint8, 7 * size).reshape(7, size).T
+    out[:, 8:] = np.frombuffer(zlib.decompress(data[7 * size:]), np.uint8).reshape(-1, size).T
+    found = out.view(_RUN)[:, 0]
+    for name in ("doc", "start"):
+        found[name] = np.cumsum(found[name])
+    return found
+
+
+def _packer(buckets: int, min_words: int) -> Callable:
+    def dealt(held: list[np.ndarray]) -> pd.DataFrame:
+        found = np.concatenate(held)
+        bucket = (found["digest"] % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        found, sizes = found[order], np.bincount(bucket, minlength=buckets)
+        stops = np.cumsum(sizes)
+        used = np.flatnonzero(sizes)
+        return pd.DataFrame({
+            "bucket": used, "size": sizes[used],
+            "runs": [_packed(found[stops[b] - sizes[b]:stops[b]]) for b in used]})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                digest, start, words = runs(text, min_words)
+                found = np.empty(len(digest), _RUN)
+                found["digest"], found["doc"], found["start"], found["words"] = digest, doc_id, start, words
+                held.append(found)
+                size += len(found)
+                if size >= PACKED_RUNS:
+                    yield dealt(held)
+                    held, size = [], 0
+        if size:
+            yield dealt(held)
+    return pack
+
+
+def _later(bucket: pd.DataFrame) -> pd.DataFrame:
+    """Runs that occur earlier too, each as ``start * 2^20 + words``."""
+    found = np.concatenate([_unpacked(*x) for x in zip(bucket["runs"], bucket["size"])])
+    digest = found["digest"]
+    order = np.argsort(digest)
+    same = np.diff(digest[order]) == 0
+    several = np.concatenate((same, [False])) | np.concatenate(([False], same))
+    found = found[order[several]]
+    found = found[np.lexsort((found["start"], found["doc"], found["digest"]))]
+    new = np.concatenate(([True], np.diff(found["digest"]) != 0))[:len(found)]
+    first = found[new][np.cumsum(new) - 1]
+    # Repeated rows have the same runs at the same place; they don't count as earlier.
+    found = found[(found["doc"] != first["doc"]) | (found["start"] != first["start"])]
+    return pd.DataFrame({"doc_id": found["doc"],
+                         "run": (found["start"].astype(np.int64) << 20) + found["words"]})
+
+
+def removed_words(repeats: np.ndarray, words: int, min_words: int) -> list[tuple[int, int]]:
+    """Stretches of at least ``min_words`` words that repeated runs cover without a gap."""
+    start = np.minimum(repeats >> 20, words)
+    stop = np.minimum(start + (repeats & ((1 << 20) - 1)), words)
+    inside = np.cumsum(np.bincount(start, minlength=words + 1) - np.bincount(stop, minlength=words + 1))
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], inside > 0)).astype(np.int8)))
+    return [(a, b) for a, b in edges.reshape(-1, 2).tolist() if b - a >= min_words]
 
 
 def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and the spans ``removed``.
 
+    Afterwards no document holds ``min_words`` words in a row that an earlier
+    one, or an earlier place in it, had in the original texts; case and white
+    space don't matter. Words that a cut brings together are not compared again.
     Spans are character offsets (start, stop) in the original text, so what
     stays can be traced back. All rows and columns of ``docs`` are kept, but for
     a column ``removed``, which is replaced. A null
@@ -74,23 +149,22 @@ def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """
     texts = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()) \
         .select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInPandas(_unit_rows, _UNITS)
-    first = found.filter(~F.col("again")).groupBy(F.col("digest").alias("same")) \
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
-        .filter(F.col("last") > F.col("first"))
-    # Repeats within a document are settled; a key of their own spreads them.
-    key = F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("digest"))
-    later = found.join(first, key == F.col("same"), "left") \
-        .filter(F.col("again") | (F.col("doc_id") > F.col("first")))
-    repeats = later.groupBy(F.col("doc_id").alias("__of")) \
-        .agg(F.collect_set(F.struct("start", "stop", "words")).alias("__repeats"))
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(4 * tasks, math.ceil(chars / BUCKET_CHARS))
+    repeats = texts.mapInPandas(_packer(buckets, min_words), "bucket int, size int, runs binary") \
+        .groupBy("bucket").applyInPandas(_later, "doc_id long, run long") \
+        .groupBy(F.col("doc_id").alias("__of")).agg(F.collect_list("run").alias("__repeats"))
 
     @F.pandas_udf(_CUT)
     def cut(text: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         out = []
         for t, found in zip(text, repeats):
-            spans = [] if found is None or t is None else removed_runs(
-                [(r["start"], r["stop"], r["words"]) for r in found], min_words)
+            spans = []
+            if found is not None and t is not None:
+                places = [m.start() for m in WORD.finditer(t)] + [len(t)]
+                spans = [(places[a], places[b]) for a, b in
+                         removed_words(np.asarray(found, np.int64), len(places) - 1, min_words)]
             kept, at = [], 0
             for start, stop in spans:
                 kept.append(t[at:start])

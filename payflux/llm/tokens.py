@@ -85,3 +85,12 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     for i in range(1, n):
         grams = grams * np.uint64(0x2545F4914F6CDD1D) + words[i:i + count]
     return np.unique(mixed(grams + np.uint64(n)))
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """One hash per run of ``words`` (hashes) from a start up to its stop, wherever it stands."""
+    up, down = (_UP, _DOWN) if len(words) <= BLOCK else \
+        (_powers(_BASE, len(words)), _powers(_INVERSE, len(words)))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:len(words)], out=sums[1:])
+    return mixed((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))

@@ -175,6 +175,15 @@ def test_repeated_passages_go_and_can_be_restored(spark):
             assert not r.removed
 
 
+def test_passages_that_begin_and_end_within_sentences_go(spark):
+    passage = " ".join(_prose(30, 60).replace(".", "").split())
+    texts = [f"It starts {passage} and ends.", f"Another {passage.upper()} follows, says the text.",
+             f"{_prose(31, 15)} {' '.join(passage.split()[20:45])} more", " ".join(passage.split()[:24])]
+    got = {r.doc_id: r.text for r in substring_dedup.without_repeats(_docs(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "Another follows, says the text.", 2: f"{_prose(31, 15)} more",
+                   3: texts[3]}
+
+
 def test_one_more_shard_only_takes_rows_in(spark):
     rows = spark.range(4000).withColumnRenamed("id", "doc_id").withColumn("slot", F.lit("x"))
     old = sharding.placed(rows, "doc_id", sharding.balanced_tree(8), buckets=16).toPandas()
