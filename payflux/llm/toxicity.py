@@ -1,7 +1,8 @@
 """Severity of toxic text by cumulative-link ordinal regression.
 
-The features are sparse: how often each of a few hundred telling words and
-word stems occurs. One weight per word moves a document along a single scale, and
+The features are sparse: how often each telling word and word stem occurs.
+Copies of a text count once, so that a text posted many times doesn't pass its
+ordinary words off as telling. One weight per word moves a document along a single scale, and
 ordered thresholds cut that scale into grades, so the grades share their
 weights. The result is the expected grade.
 """
@@ -16,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payflux.llm.ngram_join import near_duplicates
 from payflux.llm.staging import map_texts, sampled_by_hash, staged
 from payflux.llm.tokens import LETTERS, word_hashes
 
@@ -39,33 +41,39 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def counts(self, text: str | None) -> np.ndarray:
-        """Logarithms of how often each known word occurs in ``text``."""
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``words`` of those that ``text`` holds, and logarithms of how often."""
         found = _words(text)
-        out = np.zeros(len(self.words))
-        if len(self.words) and len(found):
-            place = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-            np.add.at(out, place[self.words[place] == found], 1)
-        return np.log1p(out)
-
-    def grades(self, x: np.ndarray) -> np.ndarray:
-        """Chance of each grade for rows of ``counts``."""
-        upto = 1 / (1 + np.exp((x @ self.weights)[:, None] - self.thresholds[None, :]))
-        ends = np.ones((len(x), 1))
+        if not len(self.words):
+            return np.empty(0, np.int64), np.empty(0)
+        place = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
+        place, often = np.unique(place[self.words[place] == found], return_counts=True)
+        return place, np.log1p(often)
+
+    def height(self, text: str | None) -> float:
+        """Where ``text`` stands on the scale that the thresholds cut."""
+        place, count = self.counts(text)
+        return float(count @ self.weights[place])
+
+    def grades(self, heights: np.ndarray) -> np.ndarray:
+        """Chance of each grade."""
+        upto = 1 / (1 + np.exp(heights[:, None] - self.thresholds[None, :]))
+        ends = np.ones((len(heights), 1))
         return np.diff(np.hstack([0 * ends, upto, ends]))
 
 
-def fit(words: np.ndarray, x: np.ndarray, grade: np.ndarray, grades: int, ridge: float = 0.1,
-        rounds: int = 600) -> OrdinalModel:
+def fit(words: np.ndarray, row: np.ndarray, place: np.ndarray, count: np.ndarray, grade: np.ndarray,
+        grades: int, ridge: float = 0.1, rounds: int = 600) -> OrdinalModel:
     """Maximise the penalised likelihood by gradient steps of adaptive size.
 
+    Text ``row[i]`` (with ``grade[row[i]]``) has ``count[i]`` of ``words[place[i]]``.
     Thresholds stay in order: all but the first are sums of positive gaps.
     """
     share = np.cumsum(np.bincount(grade, minlength=grades) + 0.5)[:-1] / (len(grade) + grades / 2)
     start = np.log(share / (1 - share))
-    theta = np.concatenate([np.zeros(x.shape[1]), start[:1], np.log(np.diff(start))])
+    theta = np.concatenate([np.zeros(len(words)), start[:1], np.log(np.diff(start))])
     m, v = np.zeros_like(theta), np.zeros_like(theta)
-    k = x.shape[1]
+    k = len(words)
 
     def thresholds(t: np.ndarray) -> np.ndarray:
         return t[k] + np.concatenate([[0.0], np.cumsum(np.exp(t[k + 1:]))])
@@ -73,8 +81,9 @@ def fit(words: np.ndarray, x: np.ndarray, grade: np.ndarray, grades: int, ridge:
     rows = np.arange(len(grade))
     for step in range(1, rounds + 1) if len(grade) else ():
         cut = thresholds(theta)
-        upto = 1 / (1 + np.exp((x @ theta[:k])[:, None] - cut[None, :]))
-        both = np.hstack([np.zeros((len(x), 1)), upto, np.ones((len(x), 1))])
+        height = np.bincount(row, count * theta[place], len(grade))
+        upto = 1 / (1 + np.exp(height[:, None] - cut[None, :]))
+        both = np.hstack([np.zeros((len(grade), 1)), upto, np.ones((len(grade), 1))])
         slope = both * (1 - both)
         chance = np.maximum(both[rows, grade + 1] - both[rows, grade], 1e-12)
         by_cut = np.zeros_like(both)
@@ -83,14 +92,14 @@ def fit(words: np.ndarray, x: np.ndarray, grade: np.ndarray, grades: int, ridge:
         by_cut = by_cut[:, 1:-1]
         ahead = by_cut.sum(0)
         gradient = np.concatenate([
-            x.T @ -by_cut.sum(1) - ridge * theta[:k], [ahead.sum()],
+            np.bincount(place, count * -by_cut.sum(1)[row], k) - ridge * theta[:k], [ahead.sum()],
             np.exp(theta[k + 1:]) * np.cumsum(ahead[::-1])[::-1][1:]]) / len(grade)
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient ** 2
         theta = theta + 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
     return OrdinalModel(words, theta[:k], thresholds(theta))
 
 
-def telling_words(texts: DataFrame, most: int, least_docs: int = 5) -> pd.DataFrame:
+def telling_words(texts: DataFrame, least_docs: int = 5) -> pd.DataFrame:
     """Words (hashed) whose documents differ most in ``toxic``, by a chi-squared test.
 
     ``texts`` has ``words`` (distinct in each row) and ``toxic``.
@@ -102,49 +111,59 @@ def telling_words(texts: DataFrame, most: int, least_docs: int = 5) -> pd.DataFr
     excess = F.col("hits") - F.col("docs") * share
     chi = excess * excess / (F.col("docs") * max(share * (1 - share), 1e-9))
     return found.filter(F.col("docs") >= least_docs).withColumn("chi", chi).filter("chi > 25") \
-        .withColumn("more", excess > 0).orderBy(F.desc("chi"), "word").limit(most).toPandas()
+        .withColumn("more", excess > 0).toPandas()
 
 
-def graded(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000,
-           most_words: int = 200) -> DataFrame:
+def graded(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000) -> DataFrame:
     """Expected ``severity``, likeliest ``grade`` and ``toxic`` for every document.
 
     ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1); about
-    ``sample_rows`` of them are learned from, chosen by hash. Grades refine the
+    ``sample_rows`` different texts are learned from, chosen by hash; of nearly
+    equal ones with the same label, one. Grades refine the
     labels: 0 is not toxic; toxic texts are of grade 1, or of grade 2 when they
     use telling words more often than the median toxic text. ``toxic`` is true
     if a grade above 0 is likelier than not. Null and empty texts have no
     features and get the base rate's severity; with no labels all are 0.
     """
-    known = sampled_by_hash(labelled.filter("toxic is not null and doc_id is not null"), "doc_id",
-                            sample_rows)
+    known = labelled.filter("toxic is not null and doc_id is not null") \
+        .select("doc_id", "text", "toxic", F.xxhash64("text").alias("same"))
+    chosen = sampled_by_hash(staged(known.select("same").distinct(), "labelled-texts"), "same", sample_rows)
+    once = staged(known.join(chosen, "same", "left_semi").groupBy("same").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("text").alias("text"),
+        (F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "toxic-texts")
+    classes = near_duplicates(once).select(F.col("doc_id").alias("of"), "class_id")
+    first = staged(once.join(classes, F.col("doc_id") == F.col("of")).groupBy("class_id", "toxic")
+                   .agg(F.min("doc_id").alias("first")).select("first"), "toxic-first")
 
     @F.pandas_udf("array<long>")
     def distinct_words(text: pd.Series) -> pd.Series:
         return pd.Series([np.unique(_words(t)) for t in text])
 
-    sample = staged(known.select("text", F.col("toxic").cast("int").alias("toxic"),
-                                 distinct_words("text").alias("words")), "toxic-sample")
-    telling = telling_words(sample, most_words).sort_values("word")
+    sample = staged(once.join(first, F.col("doc_id") == F.col("first"), "left_semi")
+                    .select("text", "toxic", distinct_words("text").alias("words")), "toxic-sample")
+    telling = telling_words(sample).sort_values("word")
     blank = OrdinalModel(telling["word"].to_numpy(np.int64), np.zeros(len(telling)), np.zeros(2))
 
-    @F.pandas_udf("array<double>")
-    def counts(text: pd.Series) -> pd.Series:
-        return pd.Series([blank.counts(t) for t in text])
+    @F.pandas_udf("place array<int>, count array<double>")
+    def counts(text: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([blank.counts(t) for t in text], columns=["place", "count"])
 
-    learned = sample.select("toxic", counts("text").alias("x")).toPandas()
-    x = np.array(learned["x"].tolist(), float).reshape(len(learned), len(telling))
+    learned = sample.select("toxic", counts("text").alias("x")).select("toxic", "x.*").toPandas()
     toxic = learned["toxic"].to_numpy(int)
-    strength = np.expm1(x[:, telling["more"].to_numpy(bool)]).sum(1)
+    row = np.repeat(np.arange(len(learned)), learned["place"].map(len).to_numpy(int))
+    place = np.concatenate([np.empty(0, int), *learned["place"]]).astype(int)
+    count = np.concatenate([np.empty(0), *learned["count"]])
+    more = telling["more"].to_numpy(bool)[place]
+    strength = np.bincount(row[more], np.expm1(count[more]), len(learned))
     middle = np.median(strength[toxic == 1]) if toxic.any() else 0
-    model = fit(blank.words, x, toxic + ((toxic == 1) & (strength > middle)), 3)
+    model = fit(blank.words, row, place, count, toxic + ((toxic == 1) & (strength > middle)), 3)
     if not len(learned):
         model.thresholds = np.array([50.0, 51.0])
 
     def grade(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                chance = model.grades(np.stack([model.counts(t) for t in batch["text"]]))
+                chance = model.grades(np.array([model.height(t) for t in batch["text"]]))
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"], "severity": chance @ np.arange(chance.shape[1]),
                     "grade": chance.argmax(1), "toxic": chance[:, 0] < 0.5})

@@ -268,3 +268,18 @@ def test_severity_rises_with_insults(spark):
     assert (new["toxic"] == (new.index % 4 > 0)).all()
     assert new["severity"][new.index % 4 == 3].min() > new["severity"][new.index % 4 == 1].max()
     assert got.loc[400:, "severity"].notna().all()
+
+
+def test_a_text_posted_many_times_hides_no_insults(spark):
+    """The insults are made-up words; a third of the labelled texts are copies of one, half of them edited."""
+    posted = _prose(50, 244, "mnopqrst").split()
+    texts = [_prose(i, 60) + f" zork{'abcdefghij'[i // 2 % 10]}x" * (i % 2) for i in range(1000)]
+    for i in range(400):
+        copy = list(posted)
+        copy[i % 244] = "edited" if i % 2 else copy[i % 244]
+        texts.append(" ".join(copy))
+    docs = _docs(spark, texts)
+    known = docs.filter("doc_id < 800 or doc_id >= 1000") \
+        .withColumn("toxic", F.when(F.col("doc_id") < 1000, F.col("doc_id") % 2).otherwise(1))
+    got = toxicity.graded(docs, known).filter("doc_id between 800 and 999").toPandas()
+    assert (got["toxic"] == (got["doc_id"] % 2 == 1)).all()
