@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflux.llm import (
-    decontamination, language_id, ngram_join, packing, quality_classifier, quality_rules, sharding,
-    substring_dedup, toxicity, url_filter,
+    decontamination, digest_index, language_id, lexical_search, merkle_manifest, ngram_join, packing,
+    quality_classifier, quality_rules, sharding, substring_dedup, toxicity, url_filter,
 )
-from payflux.session import prepare
+from payflux.llm.staging import ascii_lower
+from payflux.session import new_work_dir, prepare
 from payflux.sources.tables import table_path
 
 #: Hosts and paths with a fixed verdict; all other pages are judged by the URL list.
@@ -119,3 +120,49 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").select(F.col("doc_id").alias("of"), "toxic")
     labelled = docs.join(labels, F.col("doc_id") == F.col("of")).select("doc_id", "text", "toxic")
     return toxicity.graded(docs, labelled)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    index = lexical_search.indexed(table(spark, data_dir, "documents"))
+    return lexical_search.ranked(index, table(spark, data_dir, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """The document that stays of all with the same text, but for the case of A-Z.
+
+    ``index`` is the folder of the digest index, by default a new one. The
+    documents enter it in two loads, later ids first, so that the latest of
+    all copies stays.
+    """
+    docs = table(spark, data_dir, "documents")
+    path = index or f"{new_work_dir(spark, 'digest-index')}/index"
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    later = F.coalesce(F.col("doc_id") > ((low or 0) + (high or 0)) // 2, F.lit(False))
+    rows = digest_index.entries(docs, ascii_lower(F.col("text")),
+                                F.when(later, "later ids").otherwise("earlier ids"))
+    for load in ("later ids", "earlier ids"):
+        digest_index.add(rows.filter(F.col("load") == load), path)
+    return digest_index.judged(rows, path).select(
+        "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the Merkle tree of the table, and a check of its proof.
+
+    To show that the proof tells changed rows, a fifth of the documents are
+    checked with the capitals of their text in lower case.
+    """
+    def leaf(text: Column) -> Column:
+        return merkle_manifest.row_digest(
+            *[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+
+    changed = F.when(_fold("doc_id", 5) == 0, leaf(ascii_lower(F.col("text"))))
+    rows = table(spark, data_dir, "documents").select(
+        "doc_id", "source", leaf(F.col("text")).alias("leaf"), changed.alias("changed"))
+    proofs = merkle_manifest.proved(rows, "source", ["doc_id"], "leaf").withColumn(
+        "folded_root", merkle_manifest.folded(F.coalesce("changed", "leaf"), F.col("path")))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root",
+        merkle_manifest.siblings_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -60,6 +60,26 @@ def with_total_before(df: DataFrame, groups: Sequence[str], bucket: Column,
         .drop("_bucket", "_amount", "_within", "_start", *[f"_k{i}" for i in range(len(keys))])
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other characters as they are."""
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    plain = F.octet_length(text) == F.length(text)  # lower() is fast and exact there
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, capitals, small))
+
+
+def with_group_values(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` joined with the values of their group (``key``, unique in ``groups``).
+
+    ``groups`` states each group's number of rows in ``size``. Those that hold
+    a thousandth of all rows or more, a thousand at most, are broadcast, so a
+    very large group stays spread over the tasks that read it.
+    """
+    large = F.broadcast(groups.filter(F.col(size) * 1000 >= rows.count()))
+    small = groups.filter(F.col(size) * 1000 < rows.count())
+    others = rows.join(large.select(key), key, "left_anti")
+    return rows.join(large, key).unionByName(others.join(small, key))
+
+
 def sampled_by_hash(df: DataFrame, key: str, rows: int, groups: Sequence[str] = ()) -> DataFrame:
     """About ``rows`` rows per group (all, if it has fewer), chosen by a hash of ``key``.
 

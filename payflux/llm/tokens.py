@@ -16,6 +16,8 @@ BLOCK = 1 << 20
 
 #: Words are runs of anything but ASCII white space and control characters.
 NOT_SPACE = np.arange(256) > 0x20
+#: Words are runs of ASCII letters and digits, and all characters beyond ASCII.
+LETTERS_AND_DIGITS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 #: Words are runs of ASCII letters and all characters beyond ASCII.
 LETTERS = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 
@@ -48,13 +50,14 @@ def _hash_block(data: np.ndarray, inside: np.ndarray, most_bytes: int | None) ->
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_hashes(text: str | None, word_bytes: np.ndarray = NOT_SPACE,
+def word_hashes(text: str | bytes | None, word_bytes: np.ndarray = NOT_SPACE,
                 most_bytes: int | None = None) -> np.ndarray:
-    """64-bit hashes of the words of ``text`` in order; none for a null text.
+    """64-bit hashes of the words of ``text`` (or its UTF-8 bytes) in order; none for a null text.
 
     With ``most_bytes``, only so many bytes from the start of each word count.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    raw = text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
+    data = np.frombuffer(raw, np.uint8)
     inside = word_bytes[data]
     parts, start = [], 0
     while start < len(data):
