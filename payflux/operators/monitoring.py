@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payflux.functions.numeric import micros_to_seconds, round_ratio
@@ -77,6 +77,14 @@ def lag_alert(runs: DataFrame, threshold: float = 300.0, lookback_minutes: int =
         - F.expr("INTERVAL 1 MICROSECOND"), F.expr("INTERVAL 1 MINUTE"))).alias("tick"),
         "lag_seconds")
     high = ticks.groupBy("tick").agg(F.max("lag_seconds").alias("value"))
+    return alert_episodes(high, last_tick, hold_minutes)
+
+
+def alert_episodes(high: DataFrame, last_tick: dt.datetime | None, hold_minutes: int) -> DataFrame:
+    """Episodes of consecutive ``high`` minutes (``tick``, ``value``) that last long enough.
+
+    One that reaches ``last_tick`` is not resolved yet.
+    """
     w = Window.orderBy("tick")
     high = high.withColumn("_island", F.unix_seconds("tick") / 60 - F.row_number().over(w))
     ep = high.groupBy("_island").agg(F.min("tick").alias("pending_since"),
@@ -231,3 +239,38 @@ def sync_outages(runs: DataFrame, payments: DataFrame, as_of: dt.datetime, limit
                 F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
                 F.coalesce("amount", F.lit(0)).cast("decimal(28,2)").alias("amount")) \
         .orderBy("down_from")
+
+
+#: Parts of a statement, first match first: quoted text, comments, quoted names, words and all else.
+#: Quotes and comments left open run to the end.
+_TEXT = r"'[^']*+(?:''[^']*+)*+(?:'|\z)"
+_COMMENT = r"--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
+_NAME = r'"[^"]*+(?:"|\z)|`[^`]*+(?:`|\z)'
+_WORD = r"[\p{L}\p{N}_.]++"
+_PARTS = f"{_TEXT}|{_COMMENT}|{_NAME}|{_WORD}|(?s:.)"
+#: Lists of placeholders, such as the rows of an INSERT.
+_LIST = r"\([, ]*+[?.][?., ]*+\)"
+
+
+def statement_family(query: Column) -> Column:
+    """A statement with placeholders for its constants, and without comments and layout."""
+    part = F.regexp_extract_all(query, F.lit(_PARTS), F.lit(0))
+    plain = F.transform(part, lambda p: F.when(p.startswith("'"), F.lit("?"))
+                        .when((F.length(p) > 1) & (p.startswith("--") | p.startswith("/*")), F.lit(" "))
+                        .when(p.rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.lit("?")).otherwise(p))
+    spaced = F.trim(F.regexp_replace(F.array_join(plain, ""), r"\s+", " "))
+    return F.regexp_replace(spaced, rf"{_LIST}(?:[, ]*+{_LIST})*+", "(?)")
+
+
+def statement_families(log: DataFrame) -> DataFrame:
+    """Calls, failures, time and rows written per family of statements.
+
+    Equal statements are counted first, so each text is normalised once.
+    """
+    sums = ("calls", "failures", "total_ms", "written_rows")
+    texts = log.groupBy("query").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(~F.col("type").eqNullSafe("QueryFinish")).alias("failures"),
+        F.sum("query_duration_ms").alias("total_ms"), F.sum("written_rows").alias("written_rows"))
+    return texts.groupBy(statement_family(F.col("query")).alias("family")) \
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])

@@ -23,11 +23,16 @@ from payflux.plans.rollups import (
     DAILY_COLUMNS, HOURLY_COLUMNS, store_settlement_daily, store_volume_hourly,
 )
 from payflux.session import new_work_dir, prepare
-from payflux.sources.schemas import ALL_TABLES, VERSION_COLUMNS
+from payflux.sources.schemas import LEGACY_TABLES, VERSION_COLUMNS
 from payflux.sources.storage import partition_path, remove_tree
 from payflux.sources.writers import rewrite_partitions, write_new, write_partitioned
 
 
+#: Tables that a snapshot copies by default: payments, reference data and the sync's control tables.
+SNAPSHOT_TABLES = ("ledger_transactions", "transaction_versions", "reconciliation_events", "accounts",
+                   *LEGACY_TABLES, "sync_runs", "sync_cursors", "query_log")
+
+
 class RefreshRefused(ValueError):
     """A refresh range reaches before the oldest retained raw data."""
 
@@ -270,7 +275,7 @@ def restore_from_export(spark: SparkSession, table: str, export: str) -> int:
     return rows.count()
 
 
-def table_snapshot(spark: SparkSession, data_dir: str, tables=ALL_TABLES,
+def table_snapshot(spark: SparkSession, data_dir: str, tables=SNAPSHOT_TABLES,
                    dest: str | None = None) -> DataFrame:
     """Copy tables into a timestamped folder, verify them, write a manifest."""
     prepare(spark)

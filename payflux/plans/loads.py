@@ -25,7 +25,10 @@ from payflux.operators.dimensions import side_by_side
 from payflux.operators.ledger import current_copy
 from payflux.plans.common import load
 from payflux.session import new_work_dir, prepare
-from payflux.sources.schemas import LEDGER_COLUMNS, LEGACY_TABLES, SCHEMAS, VERSION_COLUMNS
+from payflux.sources import dumps as dumps_source
+from payflux.sources.schemas import (
+    DEFAULT_CURRENCY, LEDGER_COLUMNS, LEGACY_TABLES, SCHEMAS, VERSION_COLUMNS,
+)
 from payflux.sources.storage import exists, list_partitions, partition_path
 from payflux.sources.writers import replace_table, write_partitioned
 
@@ -260,3 +263,30 @@ def legacy_migration_check(spark: SparkSession, data_dir: str, out: str | None =
         if bad:
             raise ValueError(f"migration check failed for {[r.table_name for r in bad]}")
     return report
+
+
+def ledger_text_load(spark: SparkSession, dumps: str, out: str | None = None) -> DataFrame:
+    """Load the ledger from the text dumps in the folder ``dumps``; returns the stored table.
+
+    Dumps leave out ``id`` and ``currency``: ids are made from the place of a
+    line, and the currency is the declared default. Broken lines go to
+    ``quarantine`` with file and line number. Each load is a new folder below
+    ``out``, and readers take the last complete one, so it replaces earlier
+    contents without removing a file that may still be in use.
+    """
+    prepare(spark)
+    out = out or new_work_dir(spark, "ledger_text_load")
+    schema = SCHEMAS["ledger_transactions"]
+    load_dir = f"{out}/load={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    rows, broken = dumps_source.read_dump(
+        spark, dumps, schema, [c for c in LEDGER_COLUMNS if c not in ("id", "currency")], f"{load_dir}/lines",
+        {"id": dumps_source.place_uuid(F.col("file"), F.col("number")), "currency": F.lit(DEFAULT_CURRENCY)})
+    broken.write.parquet(f"{load_dir}/quarantine")
+    rows.write.parquet(f"{load_dir}/ledger")
+    return read_text_load(spark, out)
+
+
+def read_text_load(spark: SparkSession, out: str, table: str = "ledger") -> DataFrame:
+    """The ledger, or its ``quarantine``, as of the last complete text load below ``out``."""
+    loads = [v for v in list_partitions(spark, out, "load") if exists(spark, f"{out}/load={v}/ledger/_SUCCESS")]
+    return spark.read.parquet(f"{out}/load={loads[-1]}/{table}")

@@ -59,6 +59,11 @@ def slowest_queries(spark: SparkSession, data_dir: str, limit: int = 15) -> Data
     return ops.slowest_queries(load(spark, data_dir, "query_log"), limit)
 
 
+def statement_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged statements grouped by what they do, whatever their constants."""
+    return ops.statement_families(load(spark, data_dir, "query_log"))
+
+
 def recent_query_failures(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The most recent failed queries with their error text."""
     return ops.recent_query_failures(load(spark, data_dir, "query_log"), limit)

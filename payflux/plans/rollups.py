@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payflux.operators import amount_states
 from payflux.operators import rollups as ops
 from payflux.operators.ledger import created_between
 from payflux.plans.common import as_of_or_default, current, ledger, load
@@ -140,3 +141,16 @@ def status_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean settlement seconds per rail and status, from the states."""
     state = ops.status_funnel_state(current(spark, data_dir, ["status", "settled_at"]))
     return ops.status_funnel_report(state)
+
+
+def rolling_amount_percentiles(spark: SparkSession, data_dir: str, length: int = 30,
+                               out: str | None = None) -> DataFrame:
+    """Exact 95th percentile amount per institution and rail over trailing days, for every day.
+
+    The daily states that it is read from are kept below ``out``, by month.
+    """
+    out = out or new_work_dir(spark, "amount_states")
+    states = amount_states.amount_states(current(spark, data_dir, ["amount"]))
+    replace_table(states.withColumn("month", F.date_format("day", "yyyyMM").cast("int")), out,
+                  ["month"], ["day", "source_institution", "type", "size"])
+    return amount_states.rolling_percentile(spark.read.parquet(out).drop("month"), length)

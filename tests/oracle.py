@@ -10,6 +10,7 @@ import pkgutil
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 import payflux.plans
@@ -71,6 +72,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
