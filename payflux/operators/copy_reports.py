@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from payflux.functions.numeric import round_ratio
 from payflux.operators.dimensions import enrich
-from payflux.operators.ledger import current_copy
+from payflux.operators.ledger import created_between, current_copy
 from payflux.sources.schemas import VERSION_COLUMNS
 
 _D0 = "decimal(38,0)"
@@ -25,8 +25,11 @@ _D0 = "decimal(38,0)"
 def newest_created_at(versions: DataFrame) -> dt.datetime | None:
     """Greatest ``created_at`` of the copy (the same for the current view).
 
-    Resolved to a literal so later time filters reach the Parquet scan.
+    Resolved to a literal so later time filters reach the Parquet scan. Of a
+    stored copy only the last month is read.
     """
+    if "month" in versions.columns:
+        versions = versions.filter(F.col("month") == F.lit(versions.agg(F.max("month")).first()[0]))
     return versions.agg(F.max("created_at")).first()[0]
 
 
@@ -49,7 +52,7 @@ def pix_success_day_over_day(versions: DataFrame, configs: DataFrame,
     if t is None:
         t = dt.datetime(1970, 1, 1)
     span = dt.timedelta(hours=hours)
-    recent = versions.filter(
+    recent = created_between(versions, t - 2 * span).filter(
         (F.col("type") == rail)
         & (F.col("created_at") > F.lit(t - 2 * span))
         & (F.col("created_at") <= F.lit(t)))
@@ -91,7 +94,8 @@ def realtime_volume(versions: DataFrame, window_minutes: int = 5) -> DataFrame:
     t = newest_created_at(versions)
     if t is None:
         t = dt.datetime(1970, 1, 1)
-    recent = versions.filter(F.col("created_at") > F.lit(t - dt.timedelta(minutes=window_minutes)))
+    start = t - dt.timedelta(minutes=window_minutes)
+    recent = created_between(versions, start).filter(F.col("created_at") > F.lit(start))
     cur = current_copy(recent, ["amount"])
     out = cur.rollup("type").agg(
         F.count(F.lit(1)).alias("tx"),
@@ -112,7 +116,8 @@ def institution_health(versions: DataFrame, configs: DataFrame,
     t = newest_created_at(versions)
     if t is None:
         t = dt.datetime(1970, 1, 1)
-    recent = versions.filter(F.col("created_at") > F.lit(t - dt.timedelta(minutes=window_minutes)))
+    start = t - dt.timedelta(minutes=window_minutes)
+    recent = created_between(versions, start).filter(F.col("created_at") > F.lit(start))
     if code is not None:
         recent = recent.filter(F.col("source_institution") == code)
     cur = current_copy(recent, ["status"])

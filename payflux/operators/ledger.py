@@ -66,23 +66,22 @@ def current_copy(versions: DataFrame, columns: Sequence[str] | None = None) -> D
 def created_between(df: DataFrame, lo=None, hi=None) -> DataFrame:
     """Rows with ``lo <= created_at < hi`` (either bound optional).
 
-    When ``df`` is the stored, day-partitioned ledger the same bounds are
-    also stated on its ``day`` partition column: a timestamp filter alone
-    prunes no partition, the derived date filter does.
+    When ``df`` is the stored ledger or copy, the same bounds are also stated
+    on its partition column (``day``, or ``month`` as yyyymm): a timestamp
+    filter alone prunes no partition, the derived one does.
     """
     cond = F.lit(True)
-    has_day = "day" in df.columns
+    has_day, has_month = "day" in df.columns, "month" in df.columns
     if lo is not None:
         cond = cond & (F.col("created_at") >= F.lit(lo))
         if has_day:
             cond = cond & (F.col("day") >= F.lit(lo.date()))
+        if has_month:
+            cond = cond & (F.col("month") >= lo.year * 100 + lo.month)
     if hi is not None:
         cond = cond & (F.col("created_at") < F.lit(hi))
         if has_day:
             cond = cond & (F.col("day") <= F.lit(hi.date()))
+        if has_month:
+            cond = cond & (F.col("month") <= hi.year * 100 + hi.month)
     return df.filter(cond)
-
-
-def order_like(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project ``df`` to ``columns`` in that order."""
-    return df.select(*columns)

@@ -1,14 +1,16 @@
 """Lifecycle jobs: rollup refresh, retention, compaction, delete, restore,
 snapshots and partition statistics.
 
-Jobs that change a table work on a table stored by this run (the registered
-jobs first load the given tables into a fresh folder under the session's
-``spark.checkpoint.dir``) and rewrite only the partitions they touch.
+Jobs act on the tables kept in their ``out`` folder, whenever these were
+stored, and rewrite only the partitions they touch. Tables that the folder
+lacks are loaded first; by default it is a new one under the session's
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,10 @@ from payflux.plans.rollups import (
 )
 from payflux.session import new_work_dir, prepare
 from payflux.sources.schemas import LEGACY_TABLES, VERSION_COLUMNS
-from payflux.sources.storage import partition_path, remove_tree
-from payflux.sources.writers import rewrite_partitions, write_new, write_partitioned
+from payflux.sources.storage import exists, list_partitions
+from payflux.sources.writers import (
+    drop_partitions, replace_table, rewrite_partitions, stored, stored_parts, write_new, write_partitioned,
+)
 
 
 #: Tables that a snapshot copies by default: payments, reference data and the sync's control tables.
@@ -38,7 +42,9 @@ class RefreshRefused(ValueError):
 
 
 def _stored_ledger(spark, data_dir, out):
-    store_ledger(load(spark, data_dir, "ledger_transactions"), out)
+    """The ledger kept in ``out``, loaded first if there is none."""
+    if not exists(spark, f"{out}/ledger"):
+        store_ledger(load(spark, data_dir, "ledger_transactions"), out)
     return read_ledger_table(spark, f"{out}/ledger")
 
 
@@ -57,12 +63,11 @@ def refresh_hourly(spark: SparkSession, ledger: DataFrame, rollup_path: str, lo,
     fresh = rollups.volume_hourly(ledger.filter(ops.in_range("created_at", lo, hi)))
     days = sorted({(lo + dt.timedelta(hours=i)).date().isoformat()
                    for i in range(int((hi - lo).total_seconds() // 3600))})
-    stored = spark.read.parquet(rollup_path)
-    keep = stored.filter(F.col("day").isin(*days) & ~ops.in_range("bucket", lo, hi)) \
+    keep = stored(spark, rollup_path).filter(F.col("day").isin(*days) & ~ops.in_range("bucket", lo, hi)) \
         .select(*HOURLY_COLUMNS)
     new = keep.unionByName(fresh.select(*HOURLY_COLUMNS)).withColumn("day", F.to_date("bucket"))
     rewrite_partitions(new, rollup_path, "day", days, staging, ["bucket", "type", "status"])
-    return spark.read.parquet(rollup_path).filter(ops.in_range("bucket", lo, hi)) \
+    return stored(spark, rollup_path).filter(ops.in_range("bucket", lo, hi)) \
         .select(*HOURLY_COLUMNS)
 
 
@@ -76,14 +81,13 @@ def refresh_daily(spark: SparkSession, ledger: DataFrame, rollup_path: str, lo,
     fresh = rollups.settlement_daily(ledger.filter(ops.in_range("created_at", lo, hi)))
     months = sorted({int((lo + dt.timedelta(days=i)).strftime("%Y%m"))
                      for i in range((hi - lo).days)})
-    stored = spark.read.parquet(rollup_path)
-    keep = stored.filter(F.col("month").isin(*months) & ~ops.in_range("bucket", lo, hi)) \
+    keep = stored(spark, rollup_path).filter(F.col("month").isin(*months) & ~ops.in_range("bucket", lo, hi)) \
         .select(*DAILY_COLUMNS)
     new = keep.unionByName(fresh.select(*DAILY_COLUMNS)).withColumn(
         "month", F.date_format("bucket", "yyyyMM").cast("int"))
     rewrite_partitions(new, rollup_path, "month", months, staging,
                        ["bucket", "source_institution"])
-    return spark.read.parquet(rollup_path).filter(ops.in_range("bucket", lo, hi)) \
+    return stored(spark, rollup_path).filter(ops.in_range("bucket", lo, hi)) \
         .select(*DAILY_COLUMNS)
 
 
@@ -94,7 +98,8 @@ def hourly_rollup_refresh(spark: SparkSession, data_dir: str, as_of=None,
     prepare(spark)
     out = out or new_work_dir(spark, "hourly_rollup_refresh")
     tx = ledger_rows(load(spark, data_dir, "ledger_transactions"), ["amount", "type", "status"])
-    store_volume_hourly(rollups.volume_hourly(tx), f"{out}/volume_hourly")
+    if not exists(spark, f"{out}/volume_hourly"):
+        store_volume_hourly(rollups.volume_hourly(tx), f"{out}/volume_hourly")
     lo, hi = ops.refresh_window(as_of_or_default(as_of), dt.timedelta(hours=start_offset_h),
                                 dt.timedelta(hours=end_offset_h), start, end, "hour")
     return refresh_hourly(spark, tx, f"{out}/volume_hourly", lo, hi, f"{out}/staging")
@@ -108,7 +113,8 @@ def daily_rollup_refresh(spark: SparkSession, data_dir: str, as_of=None,
     out = out or new_work_dir(spark, "daily_rollup_refresh")
     tx = ledger_rows(load(spark, data_dir, "ledger_transactions"),
                      ["amount", "status", "settled_at", "source_institution"])
-    store_settlement_daily(rollups.settlement_daily(tx), f"{out}/settlement_daily")
+    if not exists(spark, f"{out}/settlement_daily"):
+        store_settlement_daily(rollups.settlement_daily(tx), f"{out}/settlement_daily")
     lo, hi = ops.refresh_window(as_of_or_default(as_of), dt.timedelta(days=start_offset_d),
                                 dt.timedelta(days=end_offset_d), start, end, "day")
     return refresh_daily(spark, tx, f"{out}/settlement_daily", lo, hi, f"{out}/staging")
@@ -124,17 +130,19 @@ def retention_apply(spark: SparkSession, data_dir: str, as_of=None, keep_days: i
     prepare(spark)
     out = out or new_work_dir(spark, "retention")
     ledger = _stored_ledger(spark, data_dir, out)
-    store_volume_hourly(rollups.volume_hourly(ledger), f"{out}/volume_hourly")
-    store_settlement_daily(rollups.settlement_daily(ledger), f"{out}/settlement_daily")
-    hourly = spark.read.parquet(f"{out}/volume_hourly").select(*HOURLY_COLUMNS)
-    daily = spark.read.parquet(f"{out}/settlement_daily").select(*DAILY_COLUMNS)
+    if not exists(spark, f"{out}/volume_hourly"):
+        store_volume_hourly(rollups.volume_hourly(ledger), f"{out}/volume_hourly")
+    if not exists(spark, f"{out}/settlement_daily"):
+        store_settlement_daily(rollups.settlement_daily(ledger), f"{out}/settlement_daily")
+    hourly = stored(spark, f"{out}/volume_hourly").select(*HOURLY_COLUMNS)
+    daily = stored(spark, f"{out}/settlement_daily").select(*DAILY_COLUMNS)
     plan = ops.retention_plan(ledger, hourly, daily, as_of_or_default(as_of), keep_days)
-    write_partitioned(plan, f"{out}/retention_plan")
-    plan = spark.read.parquet(f"{out}/retention_plan")
+    replace_table(plan, f"{out}/retention_plan")
+    plan = stored(spark, f"{out}/retention_plan")
     if not dry_run:
         before = (table_digest(hourly).first().checksum, table_digest(daily).first().checksum)
-        for row in plan.filter(F.col("action") == "drop").select("day").collect():
-            remove_tree(spark, partition_path(f"{out}/ledger", "day", row.day.isoformat()))
+        expired = [r.day.isoformat() for r in plan.filter(F.col("action") == "drop").select("day").collect()]
+        drop_partitions(spark, f"{out}/ledger", "day", expired)
         after = (table_digest(hourly).first().checksum, table_digest(daily).first().checksum)
         if before != after:
             raise RuntimeError("rollups changed while dropping raw partitions")
@@ -148,11 +156,11 @@ def compact_copy(spark: SparkSession, table: str, cutoff: dt.datetime, staging:
     of cold rows are removed, recent rows are kept, and rows are ordered by
     (type, source_institution). Returns the months rewritten.
     """
-    cold_months = [r.month for r in spark.read.parquet(table)
+    cold_months = [r.month for r in stored(spark, table)
                    .filter(F.col("created_at") < F.lit(cutoff))
                    .select("month").distinct().orderBy(F.col("month").desc()).collect()]
     for month in cold_months:
-        rows = spark.read.parquet(table).filter(F.col("month") == month).select(*VERSION_COLUMNS)
+        rows = stored(spark, table).filter(F.col("month") == month).select(*VERSION_COLUMNS)
         new = ops.compact_versions(rows, cutoff).withColumn("month", F.lit(month))
         rewrite_partitions(new, table, "month", [month], f"{staging}-{month}",
                            ["type", "source_institution"])
@@ -168,8 +176,9 @@ def compaction_report(spark: SparkSession, data_dir: str, as_of=None, older_than
     """
     prepare(spark)
     out = out or new_work_dir(spark, "compaction")
-    store_versions(load(spark, data_dir, "transaction_versions"), out)
     table = f"{out}/copy"
+    if not exists(spark, table):
+        store_versions(load(spark, data_dir, "transaction_versions"), out)
     cutoff = as_of_or_default(as_of) - dt.timedelta(days=older_than_days)
 
     def sizes(suffix: str) -> DataFrame:
@@ -178,12 +187,13 @@ def compaction_report(spark: SparkSession, data_dir: str, as_of=None, older_than
                             F.col("rows").alias(f"rows_{suffix}"),
                             F.col("bytes").alias(f"bytes_{suffix}"))
 
-    before = write_new(sizes("before"), f"{out}/sizes_before")
+    before = write_new(sizes("before"), f"{new_work_dir(spark, 'sizes')}/before")
     cold_months = compact_copy(spark, table, cutoff, f"{out}/staging")
     report = before.join(sizes("after"), "month").select(
         "month", F.col("month").isin(*cold_months).alias("rewritten"), "rows_before", "rows_after",
         "bytes_before", "bytes_after")
-    return write_new(report, f"{out}/compaction_report")
+    replace_table(report, f"{out}/compaction_report")
+    return stored(spark, f"{out}/compaction_report")
 
 
 def partition_compaction(spark: SparkSession, data_dir: str, as_of=None,
@@ -192,7 +202,7 @@ def partition_compaction(spark: SparkSession, data_dir: str, as_of=None,
     prepare(spark)
     out = out or new_work_dir(spark, "compaction")
     compaction_report(spark, data_dir, as_of, older_than_days, out)
-    return spark.read.parquet(f"{out}/copy").select(*VERSION_COLUMNS)
+    return stored(spark, f"{out}/copy").select(*VERSION_COLUMNS)
 
 
 def _delete_from_ledger(spark, out, predicate) -> DataFrame:
@@ -203,8 +213,8 @@ def _delete_from_ledger(spark, out, predicate) -> DataFrame:
     stats = marked.groupBy("day").agg(F.count(F.lit(1)).alias("rows_before"),
                                       F.count_if("_del").alias("rows_deleted")) \
         .filter(F.col("rows_deleted") > 0)
-    write_partitioned(stats, f"{out}/delete_stats")
-    stats = spark.read.parquet(f"{out}/delete_stats")
+    replace_table(stats, f"{out}/delete_stats")
+    stats = stored(spark, f"{out}/delete_stats")
     touched = [r.day.isoformat() for r in stats.select("day").collect()]
     if touched:
         remaining = read_ledger_table(spark, table).filter(
@@ -253,7 +263,7 @@ def range_export_restore(spark: SparkSession, data_dir: str, lo=None, hi=None, a
         return r.total, r.window
 
     total_before, window_before = counts()
-    export = f"{out}/export"
+    export = f"{new_work_dir(spark, 'export')}/ledger"
     write_partitioned(ledger.filter(window), export, ["day"], LEDGER_SORT)
     exported = read_ledger_table(spark, export).count()
     _delete_from_ledger(spark, out, F.coalesce(window, F.lit(False)))
@@ -268,11 +278,15 @@ def range_export_restore(spark: SparkSession, data_dir: str, lo=None, hi=None, a
 
 
 def restore_from_export(spark: SparkSession, table: str, export: str) -> int:
-    """Append exported rows whose (id, created_at) is absent from the table."""
-    current = read_ledger_table(spark, table).select("id", "created_at")
+    """Put exported rows whose (id, created_at) is absent back into the table's days."""
+    days = list_partitions(spark, export, "day")
+    current = read_ledger_table(spark, table).filter(F.col("day").isin(days))
     rows = read_ledger_table(spark, export).join(current, ["id", "created_at"], "left_anti")
-    write_partitioned(rows, f"{table}", ["day"], LEDGER_SORT, mode="append")
-    return rows.count()
+    restored = rows.count()
+    if restored:
+        rewrite_partitions(current.unionByName(rows), table, "day", days,
+                           f"{new_work_dir(spark, 'restore')}/staging", LEDGER_SORT)
+    return restored
 
 
 def table_snapshot(spark: SparkSession, data_dir: str, tables=SNAPSHOT_TABLES,
@@ -304,9 +318,9 @@ def table_snapshot(spark: SparkSession, data_dir: str, tables=SNAPSHOT_TABLES,
 def stored_partition_stats(spark: SparkSession, table: str, column: str, name: str,
                            fmt=str) -> DataFrame:
     """Rows, files and bytes per partition of a stored table."""
-    df = spark.read.parquet(table).select(
-        F.col(column).alias("_p"), F.col("_metadata.file_path").alias("_f"),
-        F.col("_metadata.file_size").alias("_s"))
+    parts = [part.select(F.col(column).alias("_p"), F.col("_metadata.file_path").alias("_f"),
+                         F.col("_metadata.file_size").alias("_s")) for part in stored_parts(spark, table)]
+    df = reduce(DataFrame.unionByName, parts)
     per_file = df.groupBy("_p", "_f").agg(F.count(F.lit(1)).alias("_n"), F.max("_s").alias("_s"))
     part = F.date_format("_p", "yyyy-MM-dd") if fmt == "date" else F.col("_p").cast("string")
     return per_file.groupBy("_p").agg(

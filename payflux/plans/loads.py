@@ -30,7 +30,7 @@ from payflux.sources.schemas import (
     DEFAULT_CURRENCY, LEDGER_COLUMNS, LEGACY_TABLES, SCHEMAS, VERSION_COLUMNS,
 )
 from payflux.sources.storage import exists, list_partitions, partition_path
-from payflux.sources.writers import replace_table, write_partitioned
+from payflux.sources.writers import replace_table, stored
 
 LEDGER_SORT = ("source_institution", "type", "created_at", "id")
 # Run-log rows are written partitioned by run, so re-running a step
@@ -54,7 +54,7 @@ def ledger_load_report(spark: SparkSession, data_dir: str, out: str | None = Non
     counts = side_by_side(
         raw.agg(F.count(F.lit(1)).alias("rows_read")),
         read_ledger_table(spark, f"{out}/ledger").agg(F.count(F.lit(1)).alias("loaded")),
-        spark.read.parquet(f"{out}/ledger_quarantine").agg(F.count(F.lit(1)).alias("quarantined")))
+        stored(spark, f"{out}/ledger_quarantine").agg(F.count(F.lit(1)).alias("quarantined")))
     repeats = (F.col("rows_read") - F.col("loaded") - F.col("quarantined")).alias("repeats")
     line = counts.select("rows_read", repeats, "loaded", "quarantined").first()
     report = spark.createDataFrame(
@@ -69,7 +69,7 @@ LEDGER_TABLE_SCHEMA = T.StructType([*SCHEMAS["ledger_transactions"].fields,
 
 def read_ledger_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored day-partitioned ledger (13 columns plus ``day``)."""
-    return spark.read.schema(LEDGER_TABLE_SCHEMA).parquet(path).select(*LEDGER_COLUMNS, "day")
+    return stored(spark, path, LEDGER_TABLE_SCHEMA).select(*LEDGER_COLUMNS, "day")
 
 
 def ledger_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -81,11 +81,11 @@ def ledger_load(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 
 def store_states(current: DataFrame, out: str) -> None:
-    """Rebuild both aggregate-state tables for the days present in ``current``."""
-    write_partitioned(rollups.daily_summary_state(current), f"{out}/daily_summary_state",
-                      ["day"], ["source_institution", "type"])
-    write_partitioned(rollups.status_funnel_state(current), f"{out}/status_funnel_state",
-                      ["day"], ["type", "status"])
+    """Rebuild both aggregate-state tables from ``current``."""
+    replace_table(rollups.daily_summary_state(current), f"{out}/daily_summary_state",
+                  ["day"], ["source_institution", "type"])
+    replace_table(rollups.status_funnel_state(current), f"{out}/status_funnel_state",
+                  ["day"], ["type", "status"])
 
 
 def store_versions(versions: DataFrame, out: str) -> None:
@@ -97,12 +97,12 @@ def store_copy(versions: DataFrame, out: str) -> None:
     """Store delivered versions by month and rebuild the states of loaded days."""
     store_versions(versions, out)
     spark = versions.sparkSession
-    stored = spark.read.parquet(f"{out}/copy").select(*VERSION_COLUMNS)
-    store_states(current_copy(stored, ["amount", "status", "settled_at"]), out)
+    copy = read_copy_table(spark, f"{out}/copy")
+    store_states(current_copy(copy, ["amount", "status", "settled_at"]), out)
 
 
 def read_copy_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*VERSION_COLUMNS, "month")
+    return stored(spark, path).select(*VERSION_COLUMNS, "month")
 
 
 def analytical_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -131,9 +131,9 @@ def store_legacy(tables: dict[str, DataFrame], out: str) -> DataFrame:
         q = q.unionByName(r)
     replace_table(q, f"{out}/legacy_quarantine")
     parts = []
-    qt = spark.read.parquet(f"{out}/legacy_quarantine")
+    qt = stored(spark, f"{out}/legacy_quarantine")
     for i, name in enumerate(tables):
-        loaded = spark.read.parquet(f"{out}/legacy/{name}").count()
+        loaded = stored(spark, f"{out}/legacy/{name}").count()
         parts.append((name, loaded, i))
     counts = spark.createDataFrame(parts, "table_name string, rows_loaded bigint, _o int")
     rej = qt.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
@@ -151,7 +151,7 @@ def legacy_load(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 
 def read_legacy_table(spark: SparkSession, out: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{out}/legacy/{name}")
+    return stored(spark, f"{out}/legacy/{name}", SCHEMAS[name])
 
 
 def refresh_reference(configs: DataFrame, out: str,
@@ -245,11 +245,43 @@ def migration_report(source: dict[str, DataFrame], target: dict[str, DataFrame])
     return out.orderBy("_o").drop("_o")
 
 
+class MigrationFailed(ValueError):
+    """The copy of the legacy tables doesn't agree with its source."""
+
+
+def _record_migration(spark: SparkSession, report: DataFrame, out: str) -> list[str]:
+    """Log the outcome of a check and where each copy's ids go on; returns the tables that fail."""
+    lines = report.withColumn("failed", (F.col("source_rows") != F.col("target_rows")) | (F.col("orphans") > 0)
+                              | ~F.col("checksum_match")).collect()
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    failed = [r.table_name for r in lines if r.failed]
+    spark.createDataFrame(
+        [(now, r.table_name, r.next_identity, r.failed, not failed) for r in lines],
+        "checked_at timestamp, table_name string, next_identity bigint, failed boolean, released boolean") \
+        .coalesce(1).write.mode("append").parquet(f"{out}/migrations")
+    return failed
+
+
+def migrated_table(spark: SparkSession, out: str, name: str) -> tuple[DataFrame, int | None]:
+    """A migrated legacy table and the next id to give out in it.
+
+    The copy is held back, with an error, unless the last check found that
+    all tables agree with their source.
+    """
+    last = spark.read.parquet(f"{out}/migrations").filter(F.col("table_name") == name) \
+        .orderBy(F.col("checked_at").desc()).first()
+    if last is None or not last.released:
+        raise MigrationFailed(f"the copy of {name!r} is held back: its migration failed")
+    return read_legacy_table(spark, out, name), last.next_identity
+
+
 def legacy_migration_check(spark: SparkSession, data_dir: str, out: str | None = None,
                            strict: bool = False) -> DataFrame:
     """Verify the legacy copy made by the legacy load against its source.
 
-    With ``strict=True`` a disagreement raises, failing the migration.
+    The outcome is recorded, and :func:`migrated_table` gives the copy out only
+    if no table differs or has orphans. With ``strict=True`` a failed migration
+    also raises :class:`MigrationFailed`.
     """
     prepare(spark)
     source = {t: load(spark, data_dir, t) for t in LEGACY_TABLES}
@@ -257,11 +289,9 @@ def legacy_migration_check(spark: SparkSession, data_dir: str, out: str | None =
     store_legacy(source, out)
     target = {t: read_legacy_table(spark, out, t) for t in LEGACY_TABLES}
     report = migration_report(source, target)
-    if strict:
-        bad = report.filter((F.col("source_rows") != F.col("target_rows"))
-                            | ~F.col("checksum_match")).collect()
-        if bad:
-            raise ValueError(f"migration check failed for {[r.table_name for r in bad]}")
+    failed = _record_migration(spark, report, out)
+    if strict and failed:
+        raise MigrationFailed(f"migration check failed for {failed}")
     return report
 
 

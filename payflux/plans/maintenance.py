@@ -22,8 +22,7 @@ from payflux.plans.rollups import (
     DAILY_COLUMNS, HOURLY_COLUMNS, store_settlement_daily, store_volume_hourly,
 )
 from payflux.session import new_work_dir, prepare
-from payflux.sources.storage import partition_path, remove_tree
-from payflux.sources.writers import replace_table, rewrite_partitions
+from payflux.sources.writers import drop_partitions, replace_table, rewrite_partitions, stored
 
 DAY, HOUR = dt.timedelta(days=1), dt.timedelta(hours=1)
 
@@ -36,8 +35,8 @@ def add_day(spark: SparkSession, arrived: DataFrame, out: str, t: dt.datetime) -
     """Put the rows of ``[t - 1 day, t)`` into the stored ledger; again changes nothing."""
     lo = t - DAY
     touched = sorted({lo.date().isoformat(), (t - dt.timedelta(microseconds=1)).date().isoformat()})
-    stored = read_ledger_table(spark, f"{out}/ledger").filter(F.col("day").isin(*touched))
-    kept = stored.filter(~ops.in_range("created_at", lo, t))
+    days = read_ledger_table(spark, f"{out}/ledger").filter(F.col("day").isin(*touched))
+    kept = days.filter(~ops.in_range("created_at", lo, t))
     new = kept.unionByName(created_between(arrived, lo, t))
     rewrite_partitions(new, f"{out}/ledger", "day", touched, f"{out}/staging", LEDGER_SORT)
 
@@ -46,11 +45,11 @@ def drop_expired(spark: SparkSession, out: str, t: dt.datetime, keep_days: int)
     """Drop raw days that ended ``keep_days`` before ``t`` and that both rollups cover."""
     end = _midnight(t - keep_days * DAY)
     old = created_between(read_ledger_table(spark, f"{out}/ledger"), hi=end)
-    hourly = spark.read.parquet(f"{out}/volume_hourly").filter(F.col("bucket") < F.lit(end))
-    daily = spark.read.parquet(f"{out}/settlement_daily").filter(F.col("bucket") < F.lit(end))
+    hourly = stored(spark, f"{out}/volume_hourly").filter(F.col("bucket") < F.lit(end))
+    daily = stored(spark, f"{out}/settlement_daily").filter(F.col("bucket") < F.lit(end))
     plan = ops.retention_plan(old, hourly, daily, t, keep_days)
-    for row in plan.filter("action = 'drop'").select("day").collect():
-        remove_tree(spark, partition_path(f"{out}/ledger", "day", row.day.isoformat()))
+    expired = [r.day.isoformat() for r in plan.filter("action = 'drop'").select("day").collect()]
+    drop_partitions(spark, f"{out}/ledger", "day", expired)
 
 
 def run_night(spark: SparkSession, arrived: DataFrame, out: str, t: dt.datetime,
@@ -92,8 +91,8 @@ def nightly_maintenance(spark: SparkSession, data_dir: str, as_of=None, nights:
                         F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias("total_amount")) \
             .select(F.lit(name).alias("table_name"), "*")
 
-    hourly = spark.read.parquet(f"{out}/volume_hourly").select(*HOURLY_COLUMNS)
-    daily = spark.read.parquet(f"{out}/settlement_daily").select(*DAILY_COLUMNS)
+    hourly = stored(spark, f"{out}/volume_hourly").select(*HOURLY_COLUMNS)
+    daily = stored(spark, f"{out}/settlement_daily").select(*DAILY_COLUMNS)
     return held("ledger", read_ledger_table(spark, f"{out}/ledger"), "created_at",
                 F.count(F.lit(1)), "amount") \
         .unionByName(held("volume_hourly", hourly, "bucket", F.sum("tx_count"), "total_amount")) \

@@ -21,7 +21,8 @@ from payflux.plans.common import load
 from payflux.plans.loads import LEDGER_SORT, read_ledger_table, store_ledger
 from payflux.session import new_work_dir, prepare
 from payflux.sources.schemas import ANONYMIZED, LEDGER_COLUMNS
-from payflux.sources.writers import replace_table, rewrite_partitions, write_new, write_partitioned
+from payflux.sources.storage import exists
+from payflux.sources.writers import replace_table, rewrite_partitions, stored, write_new, write_partitioned
 
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def erase(spark: SparkSession, accounts: DataFrame, users: DataFrame, requests:
     replace_table(hits, f"{out}/erasure_matches")
     replace_table(acc_new, f"{out}/accounts")
     replace_table(usr_new, f"{out}/users")
-    matches = spark.read.parquet(f"{out}/erasure_matches")
+    matches = stored(spark, f"{out}/erasure_matches")
     counts = {r.table_name: r.n for r in matches.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     _audit(spark, out, [("accounts", counts.get("accounts", 0)),
@@ -76,13 +77,17 @@ def subject_erasure(spark: SparkSession, data_dir: str, documents=None,
 
 def scrub(spark: SparkSession, ledger_table: str, accounts: DataFrame, requests: DataFrame,
           keys: Sequence[str], out: str) -> DataFrame:
-    """Scrub personal keys in the stored ledger, rewriting affected days once."""
+    """Scrub personal keys in the stored ledger, rewriting affected days once.
+
+    Days that an earlier run wrote stay on disk, personal data included, until
+    the folders named by :func:`payflux.sources.writers.outdated` are removed.
+    """
     ledger = read_ledger_table(spark, ledger_table)
     before = ops.holding_keys(ledger, keys).first().rows_with_keys
     affected = ops.scrub_rows(ledger, accounts, requests, keys)
     replace_table(affected.select("id", "created_at", "metadata", "day"),
                   f"{out}/scrubbed_rows")
-    fixed = spark.read.parquet(f"{out}/scrubbed_rows")
+    fixed = stored(spark, f"{out}/scrubbed_rows")
     days = [r.day.isoformat() for r in fixed.select("day").distinct().collect()]
     if days:
         cur = read_ledger_table(spark, ledger_table).filter(F.col("day").isin(*days))
@@ -105,7 +110,8 @@ def metadata_scrub(spark: SparkSession, data_dir: str, documents=None,
     """Remove the requested subjects' personal keys from ledger metadata."""
     prepare(spark)
     out = out or new_work_dir(spark, "metadata_scrub")
-    store_ledger(load(spark, data_dir, "ledger_transactions"), out)
+    if not exists(spark, f"{out}/ledger"):
+        store_ledger(load(spark, data_dir, "ledger_transactions"), out)
     if documents is None:
         documents = pending_requests(spark, data_dir)
     return scrub(spark, f"{out}/ledger", load(spark, data_dir, "accounts"),

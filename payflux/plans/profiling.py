@@ -1,4 +1,8 @@
-"""Data-profiling jobs and gap-filled series over the ledger."""
+"""Data-profiling jobs and gap-filled series over the ledger.
+
+Reports on a period also take the folder of a loaded ledger (``stored_at``), of
+which they read only the days they need.
+"""
 
 from __future__ import annotations
 
@@ -45,21 +49,24 @@ def share_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gapfill_zero(spark: SparkSession, data_dir: str, as_of=None, hours: int = 48,
-                 rail: str | None = None) -> DataFrame:
+                 rail: str | None = None,
+                 stored_at: str | None = None) -> DataFrame:
     """Hourly counts and amounts of the last ``hours``, empty hours as zero."""
-    return ts.gapfill_zero(ledger(spark, data_dir, ["amount", "type"]),
+    return ts.gapfill_zero(ledger(spark, data_dir, ["amount", "type"], stored_at),
                            as_of_or_default(as_of), hours, rail)
 
 
 def gapfill_locf(spark: SparkSession, data_dir: str, as_of=None, hours: int = 48,
-                 rail: str | None = None) -> DataFrame:
+                 rail: str | None = None,
+                 stored_at: str | None = None) -> DataFrame:
     """Hourly counts of the last ``hours``, empty hours carrying the last count."""
-    return ts.gapfill_locf(ledger(spark, data_dir, ["amount", "type"]),
+    return ts.gapfill_locf(ledger(spark, data_dir, ["amount", "type"], stored_at),
                            as_of_or_default(as_of), hours, rail)
 
 
 def gapfill_interpolate(spark: SparkSession, data_dir: str, as_of=None, hours: int = 48,
-                        rail: str | None = None) -> DataFrame:
+                        rail: str | None = None,
+                        stored_at: str | None = None) -> DataFrame:
     """Hourly counts of the last ``hours``, empty hours interpolated."""
-    return ts.gapfill_interpolate(ledger(spark, data_dir, ["amount", "type"]),
+    return ts.gapfill_interpolate(ledger(spark, data_dir, ["amount", "type"], stored_at),
                                   as_of_or_default(as_of), hours, rail)

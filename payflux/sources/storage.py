@@ -20,7 +20,8 @@ def register_created(path: str) -> str:
     return path
 
 
-def _owned(path: str) -> bool:
+def is_own(path: str) -> bool:
+    """True for paths below a folder that this process created."""
     p = path.rstrip("/")
     return any(p == r or p.startswith(r + "/") for r in _CREATED_ROOTS)
 
@@ -44,13 +45,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite an existing path this process did not create."""
-    if exists(spark, path) and not _owned(path):
+    if exists(spark, path) and not is_own(path):
         raise PermissionError(f"refusing to overwrite {path!r}: not created by this job run")
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder created by this process (refuses any other path)."""
-    if not _owned(path):
+    if not is_own(path):
         raise PermissionError(f"refusing to remove {path!r}: not created by this job run")
     fs, p = _fs(spark, path)
     if fs.exists(p):

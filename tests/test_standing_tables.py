@@ -15,10 +15,14 @@ from payflux.operators import amount_states, monitoring, parity as parity_ops, r
 from payflux.operators.ledger import current_copy
 from payflux.operators.loads import table_digest
 from payflux.operators.monitoring import lag_alert
-from payflux.plans import backfill, backup, late_refresh, loads, parity
+from payflux.plans import (
+    backfill, backup, copy_reports, late_refresh, ledger_reports, lifecycle, loads, parity, privacy, profiling,
+)
 from payflux.session import new_work_dir
+from payflux.sources import storage
 from payflux.sources.dumps import dumped
-from payflux.sources.schemas import SCHEMAS
+from payflux.sources.schemas import LEGACY_TABLES, SCHEMAS
+from payflux.sources.writers import outdated, replace_table, stored
 from payflux.streaming import alerts
 
 NOON = dt.datetime(2026, 5, 4, 12)
@@ -197,3 +201,102 @@ def test_statement_family(spark, query, family):
 def test_long_statements_are_normalised(spark):
     query = "SELECT '" + "x''" * 50_000 + "' IN (" + "1, " * 50_000 + "2)"
     assert spark.range(1).select(monitoring.statement_family(F.lit(query))).first()[0] == "SELECT ? IN (?)"
+
+
+@pytest.fixture
+def earlier_run(monkeypatch):
+    """Call it to make all tables so far look like those of another process."""
+    return lambda: monkeypatch.setattr(storage, "_CREATED_ROOTS", set())
+
+
+def test_load_and_refresh_act_on_tables_of_an_earlier_run(spark, sf0001, earlier_run):
+    out = new_work_dir(spark, "test-standing")
+    loads.ledger_load(spark, sf0001, out)
+    lifecycle.hourly_rollup_refresh(spark, sf0001, out=out)
+    whole = stored(spark, f"{out}/volume_hourly")
+    marked = whole.withColumn("tx_count", F.lit(-1).cast("bigint"))  # to tell stored buckets from refreshed ones
+    replace_table(marked, f"{out}/marked/volume_hourly", ["day"])
+    files = set(spark.read.parquet(f"{out}/ledger").inputFiles())
+    earlier_run()
+    again = loads.ledger_load(spark, sf0001, out)
+    assert _same(spark.read.schema(loads.LEDGER_TABLE_SCHEMA).parquet(f"{out}/ledger"), again)
+    assert set(spark.read.parquet(f"{out}/ledger").inputFiles()) == files  # nothing was removed
+    fresh = lifecycle.hourly_rollup_refresh(spark, sf0001, out=f"{out}/marked")
+    now = stored(spark, f"{out}/marked/volume_hourly")
+    lo, hi = dt.datetime(2026, 6, 18), dt.datetime(2026, 6, 20, 23)
+    assert {r.tx_count for r in now.filter(~F.col("bucket").between(lo, hi)).collect()} <= {-1} | {
+        r.tx_count for r in whole.filter(F.col("bucket") >= hi).collect()}
+    assert now.filter("tx_count = -1").count() > 0.9 * whole.count()
+    assert _same(fresh, whole.filter((F.col("bucket") >= lo) & (F.col("bucket") < hi)))
+
+
+def test_lifecycle_jobs_act_on_tables_of_an_earlier_run(spark, sf0001, earlier_run):
+    out = new_work_dir(spark, "test-standing")
+    before = loads.ledger_load(spark, sf0001, out)
+    loads.store_versions(spark.read.schema(SCHEMAS["transaction_versions"]).parquet(
+        f"{sf0001}/transaction_versions.parquet"), out)
+    latest = current_copy(stored(spark, f"{out}/copy"))
+    count = before.count()
+    earlier_run()
+    deleted = lifecycle.range_delete(spark, sf0001, dt.datetime(2026, 6, 5), dt.datetime(2026, 6, 15), out=out).agg(F.sum("rows_deleted")).first()[0]
+    assert loads.read_ledger_table(spark, f"{out}/ledger").count() == count - deleted < count
+    step = lifecycle.range_export_restore(spark, sf0001, dt.datetime(2026, 6, 1), dt.datetime(2026, 6, 3), out=out).first()
+    assert step.total_before == step.total_after == count - deleted and step.window_after_delete == 0 < step.exported
+    plan = lifecycle.retention_apply(spark, sf0001, dry_run=False, out=out)
+    dropped = plan.filter("action = 'drop'").count()
+    left = loads.read_ledger_table(spark, f"{out}/ledger")
+    assert dropped > 100 and left.agg(F.min("day")).first()[0] >= dt.date(2026, 3, 20)
+    scrubbed = privacy.metadata_scrub(spark, sf0001, out=out)
+    assert left.count() == loads.read_ledger_table(spark, f"{out}/ledger").count() and scrubbed.count() >= 0
+    lifecycle.partition_compaction(spark, sf0001, out=out)
+    copy = stored(spark, f"{out}/copy")
+    assert copy.count() < spark.read.parquet(f"{out}/copy").count() and _same(latest, current_copy(copy))
+    assert len(outdated(spark, f"{out}/ledger")) >= dropped and not outdated(spark, f"{out}/volume_hourly")
+
+
+@pytest.mark.parametrize("job", [
+    ledger_reports.duplicate_payments, ledger_reports.settlement_percentiles, ledger_reports.reconciliation_divergences,
+    profiling.gapfill_zero, copy_reports.pix_success_day_over_day, copy_reports.realtime_volume,
+    copy_reports.institution_health], ids=lambda j: j.__name__)
+def test_reports_read_only_the_partitions_they_need(spark, sf0001, kept_tables, job):
+    copy = job.__module__.endswith("copy_reports")
+    path = f"{kept_tables}/{'copy' if copy else 'ledger'}"
+    report = job(spark, sf0001, stored_at=path)
+    assert sorted(map(str, report.collect())) == sorted(map(str, job(spark, sf0001).collect()))
+    if job is not ledger_reports.reconciliation_divergences:  # its joined rows are checkpointed
+        plan = report._jdf.queryExecution().toString()
+        bounds = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+        assert any(("month" if copy else "day") in b and ">=" in b for b in bounds) \
+            or job is ledger_reports.settlement_percentiles
+
+
+@pytest.fixture(scope="module")
+def kept_tables(spark, sf0001):
+    out = new_work_dir(spark, "test-kept")
+    loads.ledger_load(spark, sf0001, out)
+    loads.store_versions(spark.read.schema(SCHEMAS["transaction_versions"]).parquet(
+        f"{sf0001}/transaction_versions.parquet"), out)
+    return out
+
+
+def test_failed_migration_holds_its_copy_back(spark, sf0001, tmp_path):
+    """Accounts without an owner fail the migration; once they are gone, ids go on after the last one."""
+    for name in LEGACY_TABLES:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(f"{sf0001}/{name}.parquet")
+        rows.write.parquet(f"{tmp_path}/all/{name}.parquet")
+        if name == "legacy_accounts":
+            rows = rows.withColumn("user_id", F.lit(-1).cast("bigint"))
+        rows.write.parquet(f"{tmp_path}/orphans/{name}.parquet")
+    out = new_work_dir(spark, "test-migration")
+    with pytest.raises(loads.MigrationFailed):
+        loads.legacy_migration_check(spark, f"{tmp_path}/orphans", out, strict=True)
+    with pytest.raises(loads.MigrationFailed):
+        loads.migrated_table(spark, out, "users")
+    report = loads.legacy_migration_check(spark, f"{tmp_path}/all", out).collect()
+    agree = all(r.source_rows == r.target_rows and r.checksum_match and not r.orphans for r in report)
+    if agree:
+        users, next_id = loads.migrated_table(spark, out, "users")
+        assert next_id == users.agg(F.max("id")).first()[0] + 1
+    else:
+        with pytest.raises(loads.MigrationFailed):
+            loads.migrated_table(spark, out, "users")
