@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payflux.llm.staging import staged
+from payflux.llm.staging import staged, with_row
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -58,9 +58,9 @@ def contaminated(docs: DataFrame, items: DataFrame, window_words: int = 13,
     the windows found: start and length in words), ``n_hit`` (words inside
     any) and ``items`` (sorted ids as text). Null and empty texts have no
     words; with no items nothing is hit; items without an id are searched for
-    but not listed. Repeated documents each get a row. A document with a null
-    id is counted but not searched.
+    but not listed. Repeated documents, and those without an id, each get a row.
     """
+    docs = with_row(docs.select("doc_id", "text"), "row")
     windows = staged(benchmark_windows(items, window_words), "windows")
     # Every window needs a shingle, so none is longer than the shortest item.
     shortest = windows.agg(F.min("length")).first()[0] or 1
@@ -68,9 +68,9 @@ def contaminated(docs: DataFrame, items: DataFrame, window_words: int = 13,
     placed = staged(_shingle_rows(windows, ["words", "items", "length"], n), "shingles")
     wanted = staged(placed.select(F.col("shingle").alias("wanted")).distinct(), "wanted")
 
-    texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("words"))
+    texts = docs.select("row", words(F.col("text")).alias("words"))
     texts = texts.withColumn("n_words", F.size("words"))
-    seen = _shingle_rows(texts, ["doc_id", "n_words"], n)
+    seen = _shingle_rows(texts, ["row", "n_words"], n)
     seen = staged(seen.join(wanted, F.col("shingle") == F.col("wanted"), "left_semi"), "seen")
 
     rarity = seen.groupBy(F.col("shingle").alias("counted")).agg(F.count(F.lit(1)).alias("found"))
@@ -87,13 +87,12 @@ def contaminated(docs: DataFrame, items: DataFrame, window_words: int = 13,
     start = F.col("place") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
     candidates = seen.join(prefixes, (F.col("shingle") == F.col("prefix")) & fits) \
-        .groupBy(F.col("doc_id").alias("of")) \
+        .groupBy(F.col("row").alias("of")) \
         .agg(F.collect_set(F.struct(start.alias("start"), "length", "words", "items"))
              .alias("candidates"))
     candidates = staged(candidates, "candidates")
 
-    checked = docs.select("doc_id", "text") \
-        .join(candidates, F.col("doc_id") == F.col("of"), "left") \
+    checked = docs.join(candidates, F.col("row") == F.col("of"), "left") \
         .select("doc_id", words(F.col("text")).alias("words"), "candidates")
     hits = F.filter("candidates", lambda c: F.slice(
         F.col("words"), c["start"] + 1, c["length"]) == c["words"])

@@ -37,6 +37,22 @@ def map_texts(docs: DataFrame, function: Callable, returns: str, *more: Column)
         .withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
+def with_row(docs: DataFrame, name: str = "__row") -> DataFrame:
+    """``docs`` with a number that no other row has, in the order of ``doc_id``, nulls last.
+
+    Ids serve as they are where each is there once. Otherwise the rows are
+    numbered in a written table, so that unlike texts with one id, and rows
+    without an id, can be told apart.
+    """
+    rows = docs.withColumn(name, F.col("doc_id").cast("long"))
+    shared = rows.groupBy(name).agg(F.count(F.lit(1)).alias("rows"))
+    if shared.filter((F.col("rows") > 1) | F.col(name).isNull()).isEmpty():
+        return rows
+    order = F.col("doc_id").asc_nulls_last()
+    ordered = docs.repartitionByRange(order, F.xxhash64("text")).sortWithinPartitions(order)
+    return staged(ordered.withColumn(name, F.monotonically_increasing_id()), "rows")
+
+
 def with_total_before(df: DataFrame, groups: Sequence[str], bucket: Column,
                       order: Sequence[str], amount: Column, name: str) -> DataFrame:
     """Add the total of ``amount`` over all earlier rows of the same group.

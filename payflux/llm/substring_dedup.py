@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payflux.llm.staging import with_row
 from payflux.llm.tokens import run_hashes
 
 WORD = re.compile(r"\S+")
@@ -119,7 +120,6 @@ def _later(bucket: pd.DataFrame) -> pd.DataFrame:
     found = found[np.lexsort((found["start"], found["doc"], found["digest"]))]
     new = np.concatenate(([True], np.diff(found["digest"]) != 0))[:len(found)]
     first = found[new][np.cumsum(new) - 1]
-    # Repeated rows have the same runs at the same place; they don't count as earlier.
     found = found[(found["doc"] != first["doc"]) | (found["start"] != first["start"])]
     return pd.DataFrame({"doc_id": found["doc"],
                          "run": (found["start"].astype(np.int64) << 20) + found["words"]})
@@ -142,13 +142,11 @@ def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     space don't matter. Words that a cut brings together are not compared again.
     Spans are character offsets (start, stop) in the original text, so what
     stays can be traced back. All rows and columns of ``docs`` are kept, but for
-    a column ``removed``, which is replaced. A null
-    text stays null; a document with a null id is neither cut nor compared.
-    A later row with the same id and text as another is a copy that no rank
-    tells apart, so both stay.
+    a column ``removed``, which is replaced. A null text stays null. Rows without
+    an id come last, and each of several rows with one id is a document.
     """
-    texts = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()) \
-        .select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    columns, docs = docs.columns, with_row(docs)
+    texts = docs.filter(F.col("text").isNotNull()).select(F.col("__row").alias("doc_id"), "text")
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(4 * tasks, math.ceil(chars / BUCKET_CHARS))
@@ -174,7 +172,7 @@ def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
         return pd.DataFrame(out, columns=["text", "removed"])
 
     # Marked so that a later filter on the result doesn't evaluate the cut twice.
-    joined = docs.join(repeats, F.col("doc_id") == F.col("__of"), "left") \
+    joined = docs.join(repeats, F.col("__row") == F.col("__of"), "left") \
         .withColumn("__cut", cut.asNondeterministic()("text", "__repeats"))
     return joined.select(*[F.col("__cut.text").alias(c) if c == "text" else F.col(c)
-                           for c in docs.columns if c != "removed"], F.col("__cut.removed").alias("removed"))
+                           for c in columns if c != "removed"], F.col("__cut.removed").alias("removed"))
