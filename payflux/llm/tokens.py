@@ -38,11 +38,21 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _hash_block(data: np.ndarray, inside: np.ndarray, most_bytes: int | None) -> np.ndarray:
+def word_spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def _hash_block(data: np.ndarray, inside: np.ndarray, most_bytes: int | None) -> np.ndarray:
+    starts, ends = word_spans(inside)
     if most_bytes:
         ends = np.minimum(ends, starts + most_bytes)
+    return span_hashes(data, starts, ends)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of ``data`` (bytes), wherever they stand."""
     up, down = (_UP, _DOWN) if len(data) <= BLOCK else \
         (_powers(_BASE, len(data)), _powers(_INVERSE, len(data)))
     sums = np.zeros(len(data) + 1, np.uint64)

@@ -102,6 +102,39 @@ def test_packed_pieces_restore_every_document(spark, odd):
     assert at.tolist() == [0, *np.cumsum(ends["length"])[:-1]]
 
 
+def test_words_have_the_ids_that_the_tokenizer_gives_them():
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    draw = random.Random(1)
+    signs = [*"éÀñßÿµªſabcXYZ  .,'s0195-_<|>\n\t \u0085İΣσßéñ中😀ŒǅﬁA", "\u0301", "\u0307", "<|endoftext|>", "<|ENDOFTEXT|>",
+             "'ll", "\0", "\x1c", "\u200b", "क़", "\u1100", "\u1161", "TAKSİ."]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(5000)]
+    for at in range(0, len(texts), 50):
+        got = words.encode(texts[at:at + 50])
+        want = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts[at:at + 50]]
+        assert [x.tolist() for x in got] == want
+
+
+def test_full_word_cache_starts_anew(monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_WORDS", 50)
+    monkeypatch.setattr(packing, "SLOTS", 16)
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for seed in range(20):
+        texts = [_prose(seed, 40), "", _prose(seed % 3, 9)]
+        want = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [x.tolist() for x in words.encode(texts)] == want
+
+
+def test_windows_hold_the_mixture_asked_for(spark):
+    docs = _docs(spark, [_prose(i, 200) for i in range(300)]).withColumn(
+        "source", F.when(F.col("doc_id") % 3 == 0, "a").otherwise("b"))
+    pieces = packing.packed(docs, window=2048, mixture={"a": 0.5, "b": 0.5})
+    share = pieces.groupBy("sequence_id").agg(
+        (F.sum(F.when(F.col("source") == "a", F.col("length")).otherwise(0)) / F.sum("length")).alias("a")).toPandas()
+    total = pieces.groupBy("source").agg(F.sum("length")).toPandas().set_index("source").iloc[:, 0]
+    both = share[share["sequence_id"] < 2 * total["a"] // 2048 - 1]["a"]
+    assert len(both) > 10 and both.between(0.3, 0.7).all() and abs(both.mean() - 0.5) < 0.02
+
+
 def test_repeated_rows_and_rows_without_an_id_are_each_packed(spark):
     docs = _docs(spark, [_prose(1, 300), "two", None])
     docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
@@ -283,3 +316,14 @@ def test_a_text_posted_many_times_hides_no_insults(spark):
         .withColumn("toxic", F.when(F.col("doc_id") < 1000, F.col("doc_id") % 2).otherwise(1))
     got = toxicity.graded(docs, known).filter("doc_id between 800 and 999").toPandas()
     assert (got["toxic"] == (got["doc_id"] % 2 == 1)).all()
+
+
+def test_rows_that_share_an_id_or_lack_one_are_documents_of_their_own(spark):
+    passage, other = _prose(1, 60), _prose(2, 60, "ijklmnop")
+    rows = [(1, passage), (2, passage), (2, other), (None, f"{other} {passage}"), (None, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 9, r.text.strip()) for r in substring_dedup.without_repeats(docs).collect())
+    assert got == [(1, passage), (2, ""), (2, other), (9, ""), (9, "")]
+    items = spark.createDataFrame([(7, other)], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert sorted((r.doc_id or 9, r.n_hit) for r in found) == [(1, 0), (2, 0), (2, 60), (9, 0), (9, 60)]
