@@ -143,7 +143,9 @@ def proved(rows: DataFrame, group: str, order: Sequence[str], digest: str,
     leaves = rows.select(F.col(group).cast("string").alias("tree"), F.col(digest).alias("digest"),
                          F.struct(*[F.col(c) for c in rows.columns]).alias("row"),
                          *[F.col(c).alias(f"key{i}") for i, c in enumerate(order)])
-    levels = _levels(staged(_numbered(leaves, [f"key{i}" for i in range(len(order))]), "leaves"), arity)
+    # Written first, as sorting reads its input twice.
+    leaves = _numbered(staged(leaves, "digests"), [f"key{i}" for i in range(len(order))])
+    levels = _levels(staged(leaves, "leaves"), arity)
     groups = _tops(levels).select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest")
     upper = _levels(staged(_numbered(groups, ["group"]), "leaves"), arity)
     crown = _tops(upper).select(F.col("tree").alias("of"), F.col("digest").alias("root"),
