@@ -33,6 +33,8 @@ BLOCK = 128
 #: So many queries are worked off together; so many segments share a join key.
 QUERY_BLOCK, SALT_SEGMENTS = 256, 256
 
+MOST_TASKS = 20_000
+
 #: Stands for a missing document id, which is ranked like the lowest one.
 _NO_ID = -(1 << 63)
 
@@ -260,8 +262,10 @@ def ranked(index: DataFrame, items: DataFrame, top: int = 10) -> DataFrame:
     own = index.filter("term is null").select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
         F.lit(None).cast("long").alias("weight"), F.array().cast("array<long>").alias("queries"))
+    # Searching takes much time per byte, so small groups aren't put together into few tasks.
+    tasks = min(MOST_TASKS, max(1, segments * blocks))
     found = lists.join(wanted, same).select(*columns).unionByName(own.select(*columns)) \
-        .groupBy("segment", "block") \
+        .repartition(tasks, "segment", "block").groupBy("segment", "block") \
         .applyInPandas(_searcher(docs, words, top), "query long, doc_id long, score long")
     best = Window.partitionBy("query").orderBy(F.col("score").desc(), "doc_id")
     found = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
