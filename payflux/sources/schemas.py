@@ -150,10 +150,3 @@ LEGACY_TABLES = (
     "institution_configs", "institution_partners", "users",
     "legacy_accounts", "account_limits",
 )
-
-ALL_TABLES = (
-    "ledger_transactions", "transaction_versions", "reconciliation_events",
-    "accounts", "institution_configs", "institution_partners", "users",
-    "legacy_accounts", "account_limits", "sync_runs", "sync_cursors",
-    "query_log", "dead_letters", "erasure_requests",
-)

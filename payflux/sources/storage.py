@@ -82,18 +82,3 @@ def tree_size(spark: SparkSession, path: str) -> int:
     if not fs.exists(p):
         return 0
     return int(fs.getContentSummary(p).getLength())
-
-
-def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, size, modification time) of the Parquet files below ``path``."""
-    fs, p = _fs(spark, path)
-    out = []
-    if not fs.exists(p):
-        return out
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.endswith(".parquet"):
-            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    return sorted(out)

@@ -22,10 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def scan_time_range(spark: SparkSession, path: str, schema, lo, hi, column: str = "created_at",
                     partition_column: str | None = "day") -> DataFrame:
     """Rows of a time-partitioned table with ``lo <= column < hi``.
