@@ -3,11 +3,13 @@
 1. Every text becomes a set of word n-grams, a digest of that set and MinHash
    bands. Texts with equal sets form one class and go on as one.
 2. Classes that share a band are candidates. Instead of pairs, each is linked
-   to the least class of the band, and linked classes form clusters.
-3. Clusters are compared on their full n-gram sets, in tiles of bounded size:
-   small clusters share a tile, large ones are cut into blocks and every two
-   blocks meet in one. A tile returns sums and a representative per class,
-   never pairs.
+   to the least class of the band, its lead. Linked classes form clusters; one
+   too large for a tile falls apart into the followers of each lead, so a long
+   chain of documents, each like the next only, stays cheap.
+3. These groups are compared on their full n-gram sets, in tiles of bounded
+   size: small groups share a tile, the followers of a very common band are cut
+   into blocks and every two blocks meet in one. A tile returns sums and a
+   representative per class, never pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payflux.llm.graph import components
-from payflux.llm.staging import map_texts, staged
+from payflux.llm.staging import map_texts, staged, with_row
 from payflux.llm.tokens import mixed, ngram_set
 
 #: A tile compares about so many documents and n-grams of each of two blocks.
@@ -88,10 +90,20 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -
     return shared >= threshold * union - 1e-9
 
 
+def met_before(left: list[np.ndarray], right: list[np.ndarray], group: int) -> np.ndarray:
+    """Which of ``left`` share a lead less than ``group`` with which of ``right``."""
+    held = [np.concatenate([np.asarray(x, np.int64) for x in side]) for side in (left, right)]
+    leads = np.intersect1d(*[h[h < group] for h in held])
+    if not len(leads):
+        return np.zeros((len(left), len(right)), bool)
+    has = [np.array([np.isin(leads, x) for x in side], np.float32) for side in (left, right)]
+    return has[0] @ has[1].T > 0
+
+
 def _comparer(ngram: int, threshold: float) -> Callable:
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for (_, i, j), docs in tile.drop_duplicates(["doc_id", "i", "j"]).groupby(["root", "i", "j"]):
+        for (group, i, j), docs in tile.drop_duplicates(["doc_id", "of", "i", "j"]).groupby(["of", "i", "j"]):
             sets = [ngram_set(t, ngram) for t in docs["text"]]
             ids, copies = docs["doc_id"].to_numpy(), docs["copies"].to_numpy()
             block = docs["block"].to_numpy()
@@ -99,6 +111,8 @@ def _comparer(ngram: int, threshold: float) -> Callable:
             if not len(a) or not len(b):
                 continue
             match = similar([sets[k] for k in a], [sets[k] for k in b], threshold)
+            leads = docs["leads"].to_numpy()
+            match &= ~met_before(list(leads[a]), list(leads[b]), group)
             if i == j:
                 np.fill_diagonal(match, False)
                 links, root = match @ copies, ids.copy()
@@ -117,6 +131,14 @@ def _comparer(ngram: int, threshold: float) -> Callable:
     return compare
 
 
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """``members`` with the number of ``blocks`` that their group ``of`` takes."""
+    sizes = members.groupBy(F.col("of").alias("group")).agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_grams") / BLOCK_GRAMS))
+        .cast("int").alias("blocks"))
+    return members.join(sizes, F.col("of") == F.col("group")).drop("group")
+
+
 def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8,
                     recall: float = 0.999) -> DataFrame:
     """Class and number of links of each document of ``docs`` (``doc_id``, ``text``).
@@ -125,14 +147,27 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8,
     if their n-gram sets have at least ``threshold`` Jaccard similarity;
     ``n_links`` counts a document's partners, copies included. ``class_id`` is
     the least ``doc_id`` that a chain of links reaches. A document without
-    words, or with a null id, has no links and its own id as its class; all
-    ids are integers. Repeated rows count as copies and each get a row.
+    words has no links and its own id as its class; all ids are integers. Rows
+    that share an id are documents of their own, and so are those without one,
+    whose class is null unless a document with an id belongs to it.
     """
+    numbered = with_row(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    found = _classes(numbered.select(F.col("__row").alias("doc_id"), "text"), ngram, threshold, recall)
+    if numbered.filter(~F.col("__row").eqNullSafe(F.col("doc_id"))).isEmpty():
+        return found
+    ids = numbered.select("__row", F.col("doc_id").alias("id"))
+    firsts = ids.toDF("__first", "class")
+    return found.join(ids, F.col("doc_id") == F.col("__row")) \
+        .join(firsts, F.col("class_id") == F.col("__first")) \
+        .select(F.col("id").alias("doc_id"), F.col("class").alias("class_id"), "n_links", "n_grams")
+
+
+def _classes(texts: DataFrame, ngram: int, threshold: float, recall: float) -> DataFrame:
+    """``near_duplicates`` of ``texts``, no two of which share a ``doc_id``."""
     bands, rows = bands_for(threshold, recall)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = staged(map_texts(docs, _signer(ngram, bands, rows), _SIGNED), "signatures")
+    signed = staged(map_texts(texts, _signer(ngram, bands, rows), _SIGNED), "signatures")
     keys = ["key_a", "key_b", "n_grams"]
-    sets = signed.filter("n_grams > 0 and doc_id is not null").groupBy(*keys) \
+    sets = signed.filter("n_grams > 0").groupBy(*keys) \
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"),
              F.any_value("bands").alias("bands"))
     sets = staged(sets, "sets")
@@ -142,23 +177,26 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8,
         .agg(F.min("first").alias("lead"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     near = entries.join(leads, (F.col("band") == F.col("b")) & (F.col("hash") == F.col("h"))) \
         .select(F.col("first").alias("u"), F.col("lead").alias("v")).distinct()
+    near = staged(near, "followers")
     clusters = staged(components(near), "clusters")
 
     sized = sets.select("first", "copies", "n_grams") \
         .join(clusters, F.col("first") == F.col("node")).drop("node")
-    blocks = sized.groupBy(F.col("root").alias("of")).agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_grams") / BLOCK_GRAMS))
-        .cast("int").alias("blocks"))
-    bins = max(1, (sized.agg(F.sum("n_grams")).first()[0] or 0) // BLOCK_GRAMS)
+    whole = _with_blocks(sized.withColumn("of", F.col("root")))
+    small = whole.filter("blocks = 1").withColumn("leads", F.array("of"))
+    followers = near.groupBy("u").agg(F.collect_list("v").alias("leads"))
+    large = whole.filter("blocks > 1").drop("of", "blocks").join(followers, F.col("first") == F.col("u")) \
+        .drop("u").withColumn("of", F.explode("leads"))
+    members = staged(small.unionByName(_with_blocks(large)), "members")
+    bins = max(1, (members.agg(F.sum("n_grams")).first()[0] or 0) // BLOCK_GRAMS)
     block = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
-    members = sized.join(blocks, F.col("root") == F.col("of")).withColumn("block", block)
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
         F.least("block", k).alias("i"), F.greatest("block", k).alias("j")))
-    members = members.select("first", "copies", "root", "block", "blocks",
-                             F.explode(meets).alias("m")) \
-        .select("first", "copies", "root", "block", "m.i", "m.j",
-                F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(bins)))
-                .otherwise(F.xxhash64("root", "m.i", "m.j")).alias("tile"))
+    members = members.withColumn("block", block).select(
+        "first", "copies", "of", "leads", "block", "blocks", F.explode(meets).alias("m")) \
+        .select("first", "copies", "of", "leads", "block", "m.i", "m.j",
+                F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("of"), F.lit(bins)))
+                .otherwise(F.xxhash64("of", "m.i", "m.j")).alias("tile"))
     compared = texts.join(members, F.col("doc_id") == F.col("first")).drop("first") \
         .groupBy("tile").applyInPandas(_comparer(ngram, threshold), _TILE)
     compared = staged(compared, "compared")
@@ -172,7 +210,6 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, threshold: float = 0.8,
     same = F.col("key_a") == F.col("_key_a")
     for k in keys[1:]:
         same = same & (F.col(k) == F.col(f"_{k}"))
-    known = F.col("doc_id").isNotNull()
-    return signed.drop("bands").join(found, same & known, "left").select(
+    return signed.drop("bands").join(found, same, "left").select(
         "doc_id", F.coalesce("class", "doc_id").alias("class_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"), "n_grams")

@@ -327,3 +327,23 @@ def test_rows_that_share_an_id_or_lack_one_are_documents_of_their_own(spark):
     items = spark.createDataFrame([(7, other)], "item_id long, text string")
     found = decontamination.contaminated(docs, items).collect()
     assert sorted((r.doc_id or 9, r.n_hit) for r in found) == [(1, 0), (2, 0), (2, 60), (9, 0), (9, 60)]
+
+
+def test_unlike_rows_with_one_id_are_no_near_duplicates(spark):
+    first, other = _prose(1, 60), _prose(2, 60)
+    rows = [(1, f"{first} more"), (2, first), (2, other), (None, other), (None, _prose(3, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.class_id, r.n_links) for r in ngram_join.near_duplicates(docs).collect()]
+    assert Counter(got) == Counter([(1, 1, 1), (2, 1, 1), (2, 2, 1), (None, 2, 1), (None, None, 0)])
+
+
+def test_a_long_chain_is_compared_link_by_link(spark, monkeypatch):
+    """Each text is like the next ones only; all together they are one cluster."""
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 16)
+    words = _prose(1, 1200).split()
+    texts = [" ".join(words[4 * i:4 * i + 100]) for i in range(250)]
+    grams = [{tuple(t.split()[i:i + 5]) for i in range(96)} for t in texts]
+    links = Counter(x for a, b in combinations(range(250), 2) if b - a < 10
+                    and len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]) for x in (a, b))
+    got = ngram_join.near_duplicates(_docs(spark, texts), recall=0.99999).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (0, links[i]) for i in range(250)}
