@@ -1,168 +1,206 @@
-"""Removing passages that repeat, wherever they begin and end.
-
-Every run of ``min_words`` words is hashed, and so is every shorter line or
-sentence. The first occurrence of each (lowest ``doc_id``, then place) stays.
-Words in later ones go when at least ``min_words`` of them follow each other,
-so a repeated passage is removed whole and a short phrase that many documents
-share is left alone.
-
-There are about as many runs as words. They travel packed, thousands to a
-row, in buckets by their hash, and are compared a bucket at a time.
+"""Removing passages that repeat, found by their lines, sentences and clauses.
+
+1. Every text is divided into lines, and these into sentences and clauses.
+   Each such unit is normalised and hashed.
+2. Digests are grouped over all documents. The first document (lowest
+   ``doc_id``) keeps its unit; in later ones it is a repeat.
+3. Where a stretch of repeats ends, the words around it are compared with those
+   around the unit in the first document, so a passage goes from its first word
+   to its last, also when it begins or ends within a sentence.
+4. Stretches of ``min_words`` words or more are cut out. A short phrase that
+   many documents share is left alone.
 """
 
 from __future__ import annotations
 
-import math
 import re
-import zlib
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from payflux.llm.staging import with_row
-from payflux.llm.tokens import run_hashes
+from payflux.llm.staging import staged, with_group_values, with_row
+from payflux.llm.tokens import run_hashes, word_hashes
 
 WORD = re.compile(r"\S+")
 
-#: About so many characters of text go into a bucket, and so many runs are packed at a time.
-BUCKET_CHARS, PACKED_RUNS = 8_000_000, 1_000_000
-
-_RUN = np.dtype([("digest", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("words", "<i4")])
+#: Clauses shorter than this go on into the next one, unless the line ends.
+UNIT_WORDS = 5
+#: Longer ones, such as one word over and over, are cut up. So many words on
+#: either side of a unit are compared, too.
+LONGEST_UNIT = AROUND = 25
+
+_NOT_BLANK = np.arange(256) != 0x20
+_CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?"))
+_LONGS = ArrayType(LongType())
+_SURROUNDINGS = ArrayType(
+    StructType().add("digest", LongType()).add("before", BinaryType()).add("after", BinaryType()))
 _CUT = "text string, removed array<struct<start: int, stop: int>>"
 
 
-def runs(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(digest, start, words) of all runs of ``min_words`` words, and of shorter lines and sentences.
+class Units:
+    """The units of a text: their ``start`` and ``stop`` (in words) and ``digest``.
 
-    ``start`` counts words. Digests cover the lower-cased words, not the white
-    space between them.
+    ``words`` are hashes of the lower-cased words. A clause ends with its
+    punctuation mark. So that text without any is divided too, and alike
+    wherever it stands, it also ends after every word of a fixed quarter.
     """
-    lines = [line.split() for line in text.lower().split("\n")]
-    words = [w for line in lines for w in line]
-    if not words:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    coded = " ".join(words).encode("utf-8", "surrogatepass").split(b" ")
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded), np.uint64, len(coded))
-    ends = np.fromiter((w[-1] in ".!?" for w in words), bool, len(words))
-    ends[np.cumsum([len(line) for line in lines if line]) - 1] = True
-    stops = np.flatnonzero(ends) + 1
-    starts = np.concatenate(([0], stops[:-1]))
-    short = stops - starts < min_words
-    full = np.arange(max(0, len(words) - min_words + 1))
-    start = np.concatenate([full, starts[short]])
-    stop = np.concatenate([full + min_words, stops[short]])
-    return run_hashes(hashes, start, stop), start, stop - start
-
-
-def _packed(found: np.ndarray) -> bytes:
-    """Runs byte by byte, all first bytes first, with their places compressed.
-
-    The lowest byte of a digest is left out: the bucket tells most of it.
+
+    def __init__(self, text: str | None) -> None:
+        lines = [line.split() for line in (text or "").lower().split("\n")]
+        coded = " ".join([w for line in lines for w in line]).encode("utf-8", "surrogatepass")
+        self.words = word_hashes(coded, _NOT_BLANK)
+        data = np.frombuffer(coded + b" ", np.uint8)
+        clause = _CLAUSE_END[data[np.flatnonzero(data == 0x20) - 1]][:len(self.words)] | (self.words % 4 == 0)
+        line = np.zeros(len(self.words), bool)
+        line[np.cumsum([len(x) for x in lines if x], dtype=np.int64) - 1] = True
+        at, stops = 0, []
+        ends = np.flatnonzero(clause | line)
+        for end, forced in zip((ends + 1).tolist(), line[ends].tolist()):
+            while end - at > LONGEST_UNIT:
+                at += LONGEST_UNIT
+                stops.append(at)
+            if forced or end - at >= UNIT_WORDS:
+                stops.append(end)
+                at = end
+        self.stop = np.array(stops, np.int64)
+        self.start = np.concatenate(([0], self.stop[:-1])) if stops else self.stop
+        self.digest = run_hashes(self.words, self.start, self.stop).view(np.int64)
+
+    def before(self, unit: int) -> np.ndarray:
+        """Hashes of the words before a unit, nearest first."""
+        at = self.start[unit]
+        return self.words[max(0, at - AROUND):at][::-1].astype(np.uint32)
+
+    def after(self, unit: int) -> np.ndarray:
+        """Hashes of the words after a unit."""
+        at = self.stop[unit]
+        return self.words[at:at + AROUND].astype(np.uint32)
+
+    def repeats(self, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first, last, origin): stretches of units that are in ``earlier`` or came before.
+
+        ``origin`` is each unit's first place in this text.
+        """
+        _, first, which = np.unique(self.digest, return_index=True, return_inverse=True)
+        origin = first[which]
+        known = np.isin(self.digest, earlier) | (origin < np.arange(len(origin)))
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], known, [False])).astype(np.int8)))
+        first, last = edges[::2], edges[1::2] - 1
+        return first, last, origin
+
+
+def _agree(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two lists have in common from their start."""
+    n = min(len(a), len(b))
+    unlike = np.flatnonzero(a[:n] != b[:n])
+    return int(unlike[0]) if len(unlike) else n
+
+
+def removed_words(units: Units, earlier: np.ndarray, around: dict, min_words: int) -> list[tuple[int, int]]:
+    """Stretches of ``min_words`` words or more that occur earlier, from word to word.
+
+    ``earlier`` are digests that an earlier document has, ``around`` the words
+    before and after some of them there.
     """
-    found = found.copy()
-    for name in ("doc", "start"):
-        found[name][1:] -= found[name][:-1].copy()
-    planes = found.view(np.uint8).reshape(len(found), -1).T
-    return planes[1:8].tobytes() + zlib.compress(planes[8:].tobytes(), 1)
-
-
-def _unpacked(data: bytes, size: int) -> np.ndarray:
-    out = np.zeros((size, _RUN.itemsize), np.uint8)
-    out[:, 1:8] = np.frombuffer(data, np.uint8, 7 * size).reshape(7, size).T
-    out[:, 8:] = np.frombuffer(zlib.decompress(data[7 * size:]), np.uint8).reshape(-1, size).T
-    found = out.view(_RUN)[:, 0]
-    for name in ("doc", "start"):
-        found[name] = np.cumsum(found[name])
-    return found
-
-
-def _packer(buckets: int, min_words: int) -> Callable:
-    def dealt(held: list[np.ndarray]) -> pd.DataFrame:
-        found = np.concatenate(held)
-        bucket = (found["digest"] % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        found, sizes = found[order], np.bincount(bucket, minlength=buckets)
-        stops = np.cumsum(sizes)
-        used = np.flatnonzero(sizes)
-        return pd.DataFrame({
-            "bucket": used, "size": sizes[used],
-            "runs": [_packed(found[stops[b] - sizes[b]:stops[b]]) for b in used]})
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                digest, start, words = runs(text, min_words)
-                found = np.empty(len(digest), _RUN)
-                found["digest"], found["doc"], found["start"], found["words"] = digest, doc_id, start, words
-                held.append(found)
-                size += len(found)
-                if size >= PACKED_RUNS:
-                    yield dealt(held)
-                    held, size = [], 0
-        if size:
-            yield dealt(held)
-    return pack
-
-
-def _later(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Runs that occur earlier too, each as ``start * 2^20 + words``."""
-    found = np.concatenate([_unpacked(*x) for x in zip(bucket["runs"], bucket["size"])])
-    digest = found["digest"]
-    order = np.argsort(digest)
-    same = np.diff(digest[order]) == 0
-    several = np.concatenate((same, [False])) | np.concatenate(([False], same))
-    found = found[order[several]]
-    found = found[np.lexsort((found["start"], found["doc"], found["digest"]))]
-    new = np.concatenate(([True], np.diff(found["digest"]) != 0))[:len(found)]
-    first = found[new][np.cumsum(new) - 1]
-    found = found[(found["doc"] != first["doc"]) | (found["start"] != first["start"])]
-    return pd.DataFrame({"doc_id": found["doc"],
-                         "run": (found["start"].astype(np.int64) << 20) + found["words"]})
-
-
-def removed_words(repeats: np.ndarray, words: int, min_words: int) -> list[tuple[int, int]]:
-    """Stretches of at least ``min_words`` words that repeated runs cover without a gap."""
-    start = np.minimum(repeats >> 20, words)
-    stop = np.minimum(start + (repeats & ((1 << 20) - 1)), words)
-    inside = np.cumsum(np.bincount(start, minlength=words + 1) - np.bincount(stop, minlength=words + 1))
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], inside > 0)).astype(np.int8)))
-    return [(a, b) for a, b in edges.reshape(-1, 2).tolist() if b - a >= min_words]
+    first, last, origin = units.repeats(earlier)
+    spans: list[tuple[int, int]] = []
+    for a, b in zip(first.tolist(), last.tolist()):
+        start, stop = int(units.start[a]), int(units.stop[b])
+        if stop - start >= UNIT_WORDS:
+            left, right = around.get(int(units.digest[a])), around.get(int(units.digest[b]))
+            if left:
+                start -= _agree(units.before(a), left[0])
+            elif origin[a] < a:  # never into the place that stays
+                start = max(start - _agree(units.before(a), units.before(origin[a])),
+                            int(units.stop[origin[a]]))
+            if right:
+                stop += _agree(units.after(b), right[1])
+            elif origin[b] < b:
+                stop += _agree(units.after(b), units.after(origin[b]))
+        if spans and start <= spans[-1][1]:
+            start, stop = spans[-1][0], max(stop, spans.pop()[1])
+        spans.append((start, stop))
+    return [(a, b) for a, b in spans if b - a >= min_words]
+
+
+@F.pandas_udf(_LONGS)
+def _digests(text: pd.Series) -> pd.Series:
+    return pd.Series([np.unique(Units(t).digest) for t in text])
+
+
+@F.pandas_udf(_LONGS)
+def _outer(text: pd.Series, earlier: pd.Series) -> pd.Series:
+    """Digests at the ends of stretches that earlier documents have."""
+    out = []
+    for t, known in zip(text, earlier):
+        units = Units(t)
+        first, last, _ = units.repeats(known)
+        long = units.stop[last] - units.start[first] >= UNIT_WORDS
+        ends = np.unique(units.digest[np.concatenate((first[long], last[long]))])
+        out.append(ends[np.isin(ends, known)])
+    return pd.Series(out)
+
+
+@F.pandas_udf(_SURROUNDINGS)
+def _surroundings(text: pd.Series, wanted: pd.Series) -> pd.Series:
+    out = []
+    for t, digests in zip(text, wanted):
+        units = Units(t)
+        found, place = np.unique(units.digest, return_index=True)
+        out.append([{"digest": int(d), "before": units.before(i).tobytes(), "after": units.after(i).tobytes()}
+                    for d, i in zip(found, place) if d in set(digests)])
+    return pd.Series(out)
 
 
 def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and the spans ``removed``.
 
-    Afterwards no document holds ``min_words`` words in a row that an earlier
-    one, or an earlier place in it, had in the original texts; case and white
-    space don't matter. Words that a cut brings together are not compared again.
+    A passage goes if an earlier document, or an earlier place in the same one,
+    has it in its original text; case and white space don't matter. It is found
+    by any whole line, sentence or clause in it, so one of little more than
+    ``min_words`` words that holds none may stay. Words that a cut brings
+    together are not compared again.
     Spans are character offsets (start, stop) in the original text, so what
     stays can be traced back. All rows and columns of ``docs`` are kept, but for
     a column ``removed``, which is replaced. A null text stays null. Rows without
     an id come last, and each of several rows with one id is a document.
     """
     columns, docs = docs.columns, with_row(docs)
-    texts = docs.filter(F.col("text").isNotNull()).select(F.col("__row").alias("doc_id"), "text")
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * tasks, math.ceil(chars / BUCKET_CHARS))
-    repeats = texts.mapInPandas(_packer(buckets, min_words), "bucket int, size int, runs binary") \
-        .groupBy("bucket").applyInPandas(_later, "doc_id long, run long") \
-        .groupBy(F.col("doc_id").alias("__of")).agg(F.collect_list("run").alias("__repeats"))
+    texts = docs.filter(F.col("text").isNotNull()).select(F.col("__row").alias("of"), "text")
+    entries = staged(texts.select("of", _digests("text").alias("digests")), "units") \
+        .select("of", F.explode("digests").alias("digest"))
+    firsts = staged(entries.groupBy("digest").agg(F.min("of").alias("first"), F.count(F.lit(1)).alias("n"))
+                    .filter("n > 1"), "repeated-units")
+    later = with_group_values(entries, firsts, "digest", "n").filter("of > first")
+    earlier = staged(later.groupBy("of").agg(F.collect_list("digest").alias("earlier")), "later-units")
+
+    outer = staged(texts.join(earlier, "of").select("of", F.explode(_outer("text", "earlier")).alias("digest")),
+                   "outer-units")
+    wanted = outer.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
+    wanted = staged(wanted.join(firsts.select("digest", "first"), "digest"), "wanted-units")
+    places = wanted.groupBy(F.col("first").alias("of")).agg(F.collect_list("digest").alias("wanted"))
+    around = texts.join(places, "of").select(F.explode(_surroundings("text", "wanted")).alias("x")).select("x.*")
+    around = staged(around.join(wanted.select("digest", "n"), "digest"), "surroundings")
+    around = with_group_values(outer, around, "digest", "n").groupBy("of") \
+        .agg(F.collect_list(F.struct("digest", "before", "after")).alias("around"))
+    repeats = earlier.join(around, "of", "left").select(
+        F.col("of").alias("__of"), F.col("earlier").alias("__earlier"), F.col("around").alias("__around"))
 
     @F.pandas_udf(_CUT)
-    def cut(text: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, earlier: pd.Series, around: pd.Series) -> pd.DataFrame:
         out = []
-        for t, found in zip(text, repeats):
+        for t, known, near in zip(text, earlier, around):
             spans = []
-            if found is not None and t is not None:
-                places = [m.start() for m in WORD.finditer(t)] + [len(t)]
-                spans = [(places[a], places[b]) for a, b in
-                         removed_words(np.asarray(found, np.int64), len(places) - 1, min_words)]
+            if t is not None:
+                words = {} if near is None else {
+                    x["digest"]: [np.frombuffer(x[side], np.uint32) for side in ("before", "after")] for x in near}
+                found = removed_words(Units(t), () if known is None else known, words, min_words)
+                if found:
+                    places = [m.start() for m in WORD.finditer(t)] + [len(t)]
+                    spans = [(places[a], places[b]) for a, b in found]
             kept, at = [], 0
             for start, stop in spans:
                 kept.append(t[at:start])
@@ -173,6 +211,6 @@ def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     # Marked so that a later filter on the result doesn't evaluate the cut twice.
     joined = docs.join(repeats, F.col("__row") == F.col("__of"), "left") \
-        .withColumn("__cut", cut.asNondeterministic()("text", "__repeats"))
+        .withColumn("__cut", cut.asNondeterministic()("text", "__earlier", "__around"))
     return joined.select(*[F.col("__cut.text").alias(c) if c == "text" else F.col(c)
                            for c in columns if c != "removed"], F.col("__cut.removed").alias("removed"))

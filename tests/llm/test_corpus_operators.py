@@ -347,3 +347,35 @@ def test_a_long_chain_is_compared_link_by_link(spark, monkeypatch):
                     and len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]) for x in (a, b))
     got = ngram_join.near_duplicates(_docs(spark, texts), recall=0.99999).collect()
     assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (0, links[i]) for i in range(250)}
+
+
+def test_all_that_is_cut_occurs_earlier_and_no_long_repeat_stays(spark):
+    """Texts made of shared passages, cut off anywhere, some with a word changed."""
+    draw = random.Random(4)
+    passages = [_prose(60 + i, 120).split() for i in range(5)] + [["same"] * 200]
+    texts = []
+    for i in range(60):
+        words = _prose(100 + i, draw.randint(0, 40), "ijklmnop").split()
+        for _ in range(draw.randint(0, 3)):
+            start = draw.randint(0, 60)
+            part = draw.choice(passages)[start:start + draw.randint(10, 60)]
+            if draw.random() < 0.3:
+                part[len(part) // 2] = f"changed{i}"
+            words += part + _prose(200 + i, draw.randint(1, 20), "qrstuvwx").split()
+        texts.append(" ".join(words))
+    got = {r.doc_id: r for r in substring_dedup.without_repeats(_docs(spark, texts)).collect()}
+    assert sum(len(r.removed) for r in got.values()) > 20  # so that the rest has something to look at
+    seen = {n: set() for n in (5, 51)}
+    for i, text in enumerate(texts):
+        words, own = text.split(), set()
+        for span in got[i].removed:
+            a, b = len(text[:span["start"]].split()), len(text[:span["stop"]].split())
+            assert b - a >= 25
+            for k in range(a, b):  # each word, in a run of five that was there before
+                assert any(tuple(words[j:j + 5]) in seen[5] or
+                           tuple(words[j:j + 5]) in {tuple(words[x:x + 5]) for x in range(j)}
+                           for j in range(max(0, k - 4), min(k, len(words) - 5) + 1)), (i, k)
+        kept = got[i].text.split()
+        assert not any(tuple(kept[j:j + 51]) in seen[51] for j in range(len(kept) - 50))
+        for n, runs in seen.items():
+            runs |= {tuple(words[j:j + n]) for j in range(len(words) - n + 1)}
