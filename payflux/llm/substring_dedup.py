@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from payflux.llm.staging import staged, with_group_values, with_row
 from payflux.llm.tokens import run_hashes, word_hashes
@@ -35,6 +35,7 @@ LONGEST_UNIT = AROUND = 25
 _NOT_BLANK = np.arange(256) != 0x20
 _CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?"))
 _LONGS = ArrayType(LongType())
+_UNITS = StructType().add("digests", _LONGS).add("sizes", ArrayType(IntegerType()))
 _SURROUNDINGS = ArrayType(
     StructType().add("digest", LongType()).add("before", BinaryType()).add("after", BinaryType()))
 _CUT = "text string, removed array<struct<start: int, stop: int>>"
@@ -79,17 +80,17 @@ class Units:
         at = self.stop[unit]
         return self.words[at:at + AROUND].astype(np.uint32)
 
-    def repeats(self, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(first, last, origin): stretches of units that are in ``earlier`` or came before.
 
-        ``origin`` is each unit's first place in this text.
-        """
-        _, first, which = np.unique(self.digest, return_index=True, return_inverse=True)
-        origin = first[which]
-        known = np.isin(self.digest, earlier) | (origin < np.arange(len(origin)))
-        edges = np.flatnonzero(np.diff(np.concatenate(([False], known, [False])).astype(np.int8)))
-        first, last = edges[::2], edges[1::2] - 1
-        return first, last, origin
+def stretches(digest: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, last, origin): stretches of units that are in ``earlier`` or came before.
+
+    ``origin`` is each unit's first place among the units ``digest`` of the text.
+    """
+    _, first, which = np.unique(digest, return_index=True, return_inverse=True)
+    origin = first[which]
+    known = np.isin(digest, earlier) | (origin < np.arange(len(origin)))
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], known, [False])).astype(np.int8)))
+    return edges[::2], edges[1::2] - 1, origin
 
 
 def _agree(a: np.ndarray, b: np.ndarray) -> int:
@@ -105,7 +106,7 @@ def removed_words(units: Units, earlier: np.ndarray, around: dict, min_words: in
     ``earlier`` are digests that an earlier document has, ``around`` the words
     before and after some of them there.
     """
-    first, last, origin = units.repeats(earlier)
+    first, last, origin = stretches(units.digest, earlier)
     spans: list[tuple[int, int]] = []
     for a, b in zip(first.tolist(), last.tolist()):
         start, stop = int(units.start[a]), int(units.stop[b])
@@ -126,20 +127,22 @@ def removed_words(units: Units, earlier: np.ndarray, around: dict, min_words: in
     return [(a, b) for a, b in spans if b - a >= min_words]
 
 
-@F.pandas_udf(_LONGS)
-def _digests(text: pd.Series) -> pd.Series:
-    return pd.Series([np.unique(Units(t).digest) for t in text])
+@F.pandas_udf(_UNITS)
+def _divided(text: pd.Series) -> pd.DataFrame:
+    units = [Units(t) for t in text]
+    return pd.DataFrame({"digests": [u.digest for u in units],
+                         "sizes": [(u.stop - u.start).astype(np.int32) for u in units]})
 
 
 @F.pandas_udf(_LONGS)
-def _outer(text: pd.Series, earlier: pd.Series) -> pd.Series:
+def _outer(digests: pd.Series, sizes: pd.Series, earlier: pd.Series) -> pd.Series:
     """Digests at the ends of stretches that earlier documents have."""
     out = []
-    for t, known in zip(text, earlier):
-        units = Units(t)
-        first, last, _ = units.repeats(known)
-        long = units.stop[last] - units.start[first] >= UNIT_WORDS
-        ends = np.unique(units.digest[np.concatenate((first[long], last[long]))])
+    for own, words, known in zip(digests, sizes, earlier):
+        first, last, _ = stretches(own, known)
+        stop = np.cumsum(words)
+        long = stop[last] - stop[first] + words[first] >= UNIT_WORDS
+        ends = np.unique(own[np.concatenate((first[long], last[long]))])
         out.append(ends[np.isin(ends, known)])
     return pd.Series(out)
 
@@ -170,15 +173,15 @@ def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """
     columns, docs = docs.columns, with_row(docs)
     texts = docs.filter(F.col("text").isNotNull()).select(F.col("__row").alias("of"), "text")
-    entries = staged(texts.select("of", _digests("text").alias("digests")), "units") \
-        .select("of", F.explode("digests").alias("digest"))
+    units = staged(texts.select("of", _divided("text").alias("x")).select("of", "x.*"), "units")
+    entries = units.select("of", F.explode(F.array_distinct("digests")).alias("digest"))
     firsts = staged(entries.groupBy("digest").agg(F.min("of").alias("first"), F.count(F.lit(1)).alias("n"))
                     .filter("n > 1"), "repeated-units")
     later = with_group_values(entries, firsts, "digest", "n").filter("of > first")
     earlier = staged(later.groupBy("of").agg(F.collect_list("digest").alias("earlier")), "later-units")
 
-    outer = staged(texts.join(earlier, "of").select("of", F.explode(_outer("text", "earlier")).alias("digest")),
-                   "outer-units")
+    outer = staged(units.join(earlier, "of").select(
+        "of", F.explode(_outer("digests", "sizes", "earlier")).alias("digest")), "outer-units")
     wanted = outer.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
     wanted = staged(wanted.join(firsts.select("digest", "first"), "digest"), "wanted-units")
     places = wanted.groupBy(F.col("first").alias("of")).agg(F.collect_list("digest").alias("wanted"))
