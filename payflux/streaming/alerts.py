@@ -26,6 +26,7 @@ EPISODE = ("pending_since", "fired_at", "resolved_at", "peak_lag_s")
 _PUBLISHED = "pending_since timestamp, fired_at timestamp, resolved_at timestamp, peak_lag_s double, " \
              "withdrawn boolean"
 _TICKS = "tick timestamp, value double, newest timestamp"
+_FILES = 8  # of a batch's part of a table, at most
 
 
 def lag_by_minute(runs: DataFrame, lookback_minutes: int = 60, lateness: str = "31 days") -> DataFrame:
@@ -43,9 +44,13 @@ def lag_by_minute(runs: DataFrame, lookback_minutes: int = 60, lateness: str = "
         .select(F.col("w.end").alias("tick"), "value", "newest")
 
 
-def _put(rows: DataFrame, path: str, batch: int) -> None:
-    """Write a batch's part of a table; a repeated batch replaces its own part only."""
-    rows.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("overwrite") \
+def _put(rows: DataFrame, path: str, batch: int, key: str) -> None:
+    """Write a batch's part of a table; a repeated batch replaces its own part only.
+
+    Rows are dealt to a few files by ``key`` only once they are worked out, which
+    is left to as many tasks as the stream has.
+    """
+    rows.withColumn("batch", F.lit(batch)).repartition(_FILES, key).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
@@ -67,7 +72,7 @@ def publish_alerts(spark: SparkSession, out: str, threshold: float, lookback_min
                    hold_minutes: int) -> Callable[[DataFrame, int], None]:
     """Handler that keeps changed minutes and publishes changed alerts."""
     def handle(changed: DataFrame, batch: int) -> None:
-        _put(changed, f"{out}/minutes", batch)
+        _put(changed, f"{out}/minutes", batch, "tick")
         minutes = _kept(spark, f"{out}/minutes", _TICKS, batch + 1)
         newest = minutes.agg(F.max("newest")).first()[0]
         if newest is None:
@@ -79,7 +84,7 @@ def publish_alerts(spark: SparkSession, out: str, threshold: float, lookback_min
         then = standing_alerts(spark, out, batch)
         new = now.exceptAll(then).withColumn("withdrawn", F.lit(False))
         gone = then.join(now, "pending_since", "left_anti").withColumn("withdrawn", F.lit(True))
-        _put(new.unionByName(gone), f"{out}/alerts", batch)
+        _put(new.unionByName(gone), f"{out}/alerts", batch, "pending_since")
     return handle
 
 

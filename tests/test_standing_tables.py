@@ -153,6 +153,14 @@ def test_alert_is_raised_live_and_corrected_by_late_runs(spark, tmp_path):
     assert len({tuple(r) for r in spark.read.parquet(f"{out}/alerts").select("pending_since").collect()}) == 2
 
 
+def test_no_single_task_works_out_all_minutes(spark, tmp_path):
+    out = new_work_dir(spark, "test-minutes")
+    _runs(spark, [(NOON, 10.0)]).write.parquet(str(tmp_path / "sync_runs.parquet"))
+    alerts.lag_alert_stream(spark, str(tmp_path), out=out)
+    minutes = spark.read.parquet(f"{out}/minutes")
+    assert minutes.count() == 60 and 1 < len(minutes.inputFiles()) <= 8
+
+
 def test_live_alert_equals_its_replay(spark, sf0001):
     got = alerts.lag_alert_stream(spark, sf0001).collect()
     replay = lag_alert(spark.read.schema(SCHEMAS["sync_runs"]).parquet(f"{sf0001}/sync_runs.parquet"))
