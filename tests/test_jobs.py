@@ -169,6 +169,28 @@ def test_state_stream_equals_batch(spark, sf0001):
     assert _rows(got) == _rows(want)
 
 
+def _backlog(spark, data_dir, data, table):
+    """``table`` in 70 files of mixed order."""
+    load(spark, data_dir, table).repartition(70).write.parquet(f"{data}/{table}.parquet")
+
+
+def _is_one_batch_by_day(spark, table):
+    """One batch wrote the table, with one file for each day."""
+    files = spark.read.parquet(table).inputFiles()
+    days = {f.split("/day=")[1].split("/")[0] for f in files}
+    return len({f.split("/batch=")[1].split("/")[0] for f in files}) == 1 and len(files) == len(days) > 1
+
+
+def test_state_stream_reads_each_day_of_a_backlog_once(spark, sf0001, tmp_path):
+    _backlog(spark, sf0001, tmp_path, "transaction_versions")
+    out = new_work_dir(spark, "test-state-backlog")
+    got = streaming.rollup_state_stream(spark, str(tmp_path), out=out)
+    want = rollups.status_funnel_state(current_copy(load(spark, sf0001, "transaction_versions")))
+    assert _rows(got) == _rows(want)
+    for table in ("versions", "status_funnel_state", "daily_summary_state"):
+        assert _is_one_batch_by_day(spark, f"{out}/{table}")
+
+
 def test_sync_stream_equals_one_batch_run(spark, data_root):
     data = f"{data_root}/sf0.1"
     streamed = streaming.sync_stream(spark, data)
