@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from payflux.functions.columns import ledger_rule_broken
 from payflux.operators import rollups
 from payflux.operators.ledger import current_copy, ledger_rows
 from payflux.plans import (
@@ -191,6 +192,20 @@ def test_state_stream_reads_each_day_of_a_backlog_once(spark, sf0001, tmp_path):
         assert _is_one_batch_by_day(spark, f"{out}/{table}")
 
 
+def test_hourly_stream_reads_each_day_of_a_backlog_once(spark, sf0001, tmp_path):
+    _backlog(spark, sf0001, tmp_path, "ledger_transactions")
+    out = new_work_dir(spark, "test-hourly-backlog")
+    got = streaming.volume_hourly_stream(spark, str(tmp_path), out=out)
+    want = rollup_jobs.build_volume_hourly(spark, sf0001)
+    assert _rows(got) == _rows(want.select(*rollup_jobs.HOURLY_COLUMNS))
+    raw = load(spark, sf0001, "ledger_transactions")
+    bad = raw.withColumn("rule", ledger_rule_broken()).filter("rule IS NOT NULL").distinct()
+    kept = spark.read.parquet(f"{out}/quarantine").select(*bad.columns)
+    assert bad.count() > 0 and _rows(kept) == _rows(bad)
+    for table in ("rows", "volume_hourly"):
+        assert _is_one_batch_by_day(spark, f"{out}/{table}")
+
+
 def test_sync_stream_equals_one_batch_run(spark, data_root):
     data = f"{data_root}/sf0.1"
     streamed = streaming.sync_stream(spark, data)
