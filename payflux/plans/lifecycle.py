@@ -351,10 +351,13 @@ def partition_counts(stats: DataFrame) -> DataFrame:
 def stored_partition_counts(spark: SparkSession, data_dir: str,
                             out: str | None = None) -> DataFrame:
     """Partitions, rows and bytes of the stored ledger and copy, and of the copy
-    after compaction (``copy_compacted``)."""
+    after compaction (``copy_compacted``).
+
+    The copy is loaded once; it is measured, compacted in place and measured again.
+    """
     prepare(spark)
     out = out or new_work_dir(spark, "partition_counts")
-    stats = partition_stats(spark, data_dir, out=out)
-    partition_compaction(spark, data_dir, out=f"{out}/compacted")
-    after = stored_partition_stats(spark, f"{out}/compacted/copy", "month", "copy_compacted")
+    stats = write_new(partition_stats(spark, data_dir, out=out), f"{new_work_dir(spark, 'sizes')}/before")
+    partition_compaction(spark, data_dir, out=out)
+    after = stored_partition_stats(spark, f"{out}/copy", "month", "copy_compacted")
     return partition_counts(stats.unionByName(after))

@@ -14,6 +14,7 @@ from payflux.plans.common import load
 from payflux.plans.loads import read_ledger_table
 from payflux.session import new_work_dir
 from payflux.sources.schemas import ANONYMIZED, SCHEMAS
+from payflux.sources.writers import stored
 
 NOON = dt.datetime(2026, 5, 4, 12)
 
@@ -127,3 +128,16 @@ def test_compaction_report_matches_the_compacted_copy(spark, sf0001):
     left = {r.month: r["count"] for r in spark.read.parquet(f"{out}/copy").groupBy("month").count().collect()}
     assert {r.month: r.rows_after for r in report} == left
     assert any(r.rows_after < r.rows_before for r in report)
+
+
+def test_partition_counts_load_the_copy_once(spark, sf0001, monkeypatch):
+    loaded = []
+    store = lifecycle.store_versions
+    monkeypatch.setattr(lifecycle, "store_versions", lambda rows, out: (loaded.append(out), store(rows, out)))
+    out = new_work_dir(spark, "test-counts")
+    counts = {r.table_name: r for r in lifecycle.stored_partition_counts(spark, sf0001, out=out).collect()}
+    assert loaded == [out] and set(counts) == {"ledger", "copy", "copy_compacted"}
+    versions = load(spark, sf0001, "transaction_versions")
+    assert counts["copy"].rows == versions.select("ingest_seq").distinct().count()
+    assert counts["copy_compacted"].rows == stored(spark, f"{out}/copy").count() < counts["copy"].rows
+    assert counts["copy_compacted"].partitions == counts["copy"].partitions
