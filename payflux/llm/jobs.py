@@ -116,10 +116,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
-    docs = table(spark, data_dir, "documents")
-    labels = table(spark, data_dir, "labels").select(F.col("doc_id").alias("of"), "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("of")).drop("of")
-    return toxicity.graded(docs, labelled)
+    labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
+    return toxicity.graded(table(spark, data_dir, "documents"), labels)
 
 
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,23 +114,38 @@ def telling_words(texts: DataFrame, least_docs: int = 5) -> pd.DataFrame:
         .withColumn("more", excess > 0).toPandas()
 
 
+def labelled_once(docs: DataFrame, labelled: DataFrame, sample_rows: int) -> DataFrame:
+    """About ``sample_rows`` different labelled texts (doc_id, text, toxic), chosen by hash.
+
+    The texts are those of ``labelled`` or, if it has none, of ``docs``. Labels
+    are matched and counted by the texts' hashes, so only chosen texts are shuffled.
+    """
+    known = labelled.filter("toxic is not null and doc_id is not null")
+    same = F.xxhash64("text").alias("same")
+    if "text" in labelled.columns:
+        texts, hashed = labelled, known.select("doc_id", "toxic", same)
+    else:
+        texts, hashed = docs, docs.select("doc_id", same).join(known.select("doc_id", "toxic"), "doc_id")
+    different = staged(hashed.groupBy("same").agg(
+        F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "labelled-texts")
+    chosen = staged(sampled_by_hash(different, "same", sample_rows), "chosen-texts")
+    found = texts.select("doc_id", "text", same).join(chosen, ["doc_id", "same"])
+    return staged(found.dropDuplicates(["same"]), "toxic-texts")
+
+
 def graded(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000) -> DataFrame:
     """Expected ``severity``, likeliest ``grade`` and ``toxic`` for every document.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1); about
-    ``sample_rows`` different texts are learned from, chosen by hash; of nearly
-    equal ones with the same label, one. Grades refine the
-    labels: 0 is not toxic; toxic texts are of grade 1, or of grade 2 when they
-    use telling words more often than the median toxic text. ``toxic`` is true
-    if a grade above 0 is likelier than not. Null and empty texts have no
-    features and get the base rate's severity; with no labels all are 0.
+    ``labelled`` has ``doc_id``, ``toxic`` (0 or 1) and, unless its texts are
+    those of ``docs``, ``text``; about ``sample_rows`` different texts are
+    learned from, chosen by hash; of nearly equal ones with the same label, one.
+    Grades refine the labels: 0 is not toxic; toxic texts are of grade 1, or of
+    grade 2 when they use telling words more often than the median toxic text.
+    ``toxic`` is true if a grade above 0 is likelier than not. Null and empty
+    texts have no features and get the base rate's severity; with no labels all
+    are 0.
     """
-    known = labelled.filter("toxic is not null and doc_id is not null") \
-        .select("doc_id", "text", "toxic", F.xxhash64("text").alias("same"))
-    chosen = sampled_by_hash(staged(known.select("same").distinct(), "labelled-texts"), "same", sample_rows)
-    once = staged(known.join(chosen, "same", "left_semi").groupBy("same").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("text").alias("text"),
-        (F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "toxic-texts")
+    once = labelled_once(docs, labelled, sample_rows)
     classes = near_duplicates(once).select(F.col("doc_id").alias("of"), "class_id")
     first = staged(once.join(classes, F.col("doc_id") == F.col("of")).groupBy("class_id", "toxic")
                    .agg(F.min("doc_id").alias("first")).select("first"), "toxic-first")

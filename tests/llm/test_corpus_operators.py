@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from payflux.llm import (
-    decontamination, graph, language_id, ngram_join, packing, quality_classifier, quality_rules,
+    decontamination, graph, jobs, language_id, ngram_join, packing, quality_classifier, quality_rules,
     sharding, substring_dedup, toxicity, url_filter,
 )
 
@@ -318,6 +318,33 @@ def test_a_text_posted_many_times_hides_no_insults(spark):
     assert (got["toxic"] == (got["doc_id"] % 2 == 1)).all()
 
 
+def test_labels_are_matched_without_shuffling_texts(spark, tmp_path, monkeypatch, capsys):
+    """The texts and labels are made up; one document is there twice and two share a text."""
+    texts = [_prose(i, 60) + " zork" * (i % 2) for i in range(80)] + [_prose(3, 60) + " zork", None]
+    docs = _docs(spark, texts)
+    docs.union(docs.filter("doc_id = 7")).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    plans, write = {}, toxicity.staged
+
+    def noted(df, name):
+        capsys.readouterr()
+        df.explain("formatted")
+        plans[name] = capsys.readouterr().out
+        return write(df, name)
+
+    monkeypatch.setattr(toxicity, "staged", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the labels were many
+    try:
+        got = jobs.toxic_documents(spark, str(tmp_path)).toPandas()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(got["doc_id"]) == sorted([*range(82), 7])
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans["labelled-texts"])
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_rows_that_share_an_id_or_lack_one_are_documents_of_their_own(spark):
     passage, other = _prose(1, 60), _prose(2, 60, "ijklmnop")
     rows = [(1, passage), (2, passage), (2, other), (None, f"{other} {passage}"), (None, passage)]
